@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from starmart.plans import dimensions as dims
-from starmart.plans.fact import fact_immigration
+from starmart.plans.fact import fact_immigration, with_star
 from starmart.plans.staging import (
     stage_airports,
     stage_arrivals,
@@ -202,3 +202,16 @@ def fact_immigration_job(spark: SparkSession, source_dir: str) -> DataFrame:
     build_dimensions(spark, source_dir, root)
     build_fact(spark, root)
     return read_table(spark, root, "immigration")
+
+
+# Reference SQL (DuckDB) of each stored table, over the raw tables.
+MIGRANT_TABLE_SQL = with_star("SELECT * FROM dim_migrant")
+STATUS_TABLE_SQL = with_star("SELECT * FROM dim_status")
+VISA_TABLE_SQL = with_star("SELECT * FROM dim_visa")
+STATE_TABLE_SQL = with_star("SELECT * FROM dim_state")
+TIME_TABLE_SQL = with_star("SELECT * FROM dim_time")
+AIRPORT_TABLE_SQL = with_star("SELECT * FROM dim_airport")
+TEMPERATURE_TABLE_SQL = with_star("SELECT * FROM dim_temperature")
+COUNTRY_TABLE_SQL = with_star("SELECT * FROM dim_country")
+BRIDGE_TABLE_SQL = with_star("SELECT * FROM bridge")
+FACT_TABLE_SQL = with_star("SELECT * FROM fact")
