@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from starmart.functions.columns import is_missing, nan_to_null
 
@@ -22,8 +22,14 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     source_types = {f.name: f.dataType for f in df.schema.fields}
     columns = []
     for field in target.fields:
-        value = nan_to_null(F.col(field.name), source_types[field.name])
-        if source_types[field.name] != field.dataType:
+        source = source_types[field.name]
+        value = F.col(field.name)
+        if source == field.dataType:
+            value = nan_to_null(value, source)
+        elif isinstance(field.dataType, (FloatType, DoubleType)):
+            value = nan_to_null(value, source).try_cast(field.dataType)
+        else:
+            # try_cast already turns NaN and infinities into null for integers.
             value = value.try_cast(field.dataType)
         columns.append(value.alias(field.name))
     return df.select(*columns)
