@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import conform, dedup_rows, drop_empty_rows
+from starmart.session import run_dir
 from starmart.sources.raw import read_raw
+from starmart.sources.tables import read_table, write_table
 
 # Staged arrivals: the raw columns without the sparse occup, entdepu and insnum.
 STAGED_ARRIVALS_SCHEMA = (
@@ -232,3 +234,36 @@ def with_staging(select: str, *extra: tuple[str, str]) -> str:
             ("current_arrivals", CURRENT_ARRIVALS_SQL), *extra]
     body = ",\n".join(f"{name} AS ({sql})" for name, sql in ctes)
     return f"WITH {body}\n{select}"
+
+
+def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    root = run_dir(spark, name)
+    write_table(df, root, name)
+    return read_table(spark, root, name)
+
+
+def arrivals_staging_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the raw arrivals and store them as table ``staged_arrivals``."""
+    return _store(spark, staged_arrivals(spark, source_dir), "staged_arrivals")
+
+
+def temperature_staging_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the raw temperature readings and store them as ``staged_temperatures``."""
+    return _store(spark, staged_temperatures(spark, source_dir), "staged_temperatures")
+
+
+def demographics_staging_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the raw city demographics and store them as ``staged_demographics``."""
+    return _store(spark, staged_demographics(spark, source_dir), "staged_demographics")
+
+
+def airport_staging_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the raw airport listings and store them as ``staged_airports``."""
+    return _store(spark, staged_airports(spark, source_dir), "staged_airports")
+
+
+ARRIVALS_STAGING_SQL = with_staging("SELECT * FROM staged_arrivals")
+TEMPERATURE_STAGING_SQL = with_staging("SELECT * FROM staged_temperatures")
+DEMOGRAPHICS_STAGING_SQL = with_staging("SELECT * FROM staged_demographics")
+AIRPORT_STAGING_SQL = with_staging("SELECT * FROM staged_airports")
+CURRENT_ARRIVALS_TABLE_SQL = with_staging("SELECT * FROM current_arrivals")

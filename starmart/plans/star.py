@@ -215,3 +215,135 @@ TEMPERATURE_TABLE_SQL = with_star("SELECT * FROM dim_temperature")
 COUNTRY_TABLE_SQL = with_star("SELECT * FROM dim_country")
 BRIDGE_TABLE_SQL = with_star("SELECT * FROM bridge")
 FACT_TABLE_SQL = with_star("SELECT * FROM fact")
+
+
+def _stored_schema(spark: SparkSession, root: str, name: str):
+    try:
+        return read_table(spark, root, name).schema
+    except AnalysisException:
+        return None
+
+
+def check_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Compare each stored table's columns, order and types with the expected ones.
+
+    One row per table and column that is expected or stored; a column passes
+    when its position and type agree on both sides.  Only schemas (Parquet
+    footers) are read.
+    """
+    rows = []
+    for table in STAR_TABLES:
+        expected = {name: (i + 1, kind) for i, (name, kind) in
+                    enumerate(dims.STAR_COLUMNS[table])}
+        schema = _stored_schema(spark, root, table)
+        stored = {} if schema is None else {
+            f.name: (i + 1, f.dataType.simpleString()) for i, f in enumerate(schema.fields)}
+        names = list(expected) + [n for n in stored if n not in expected]
+        for name in names:
+            e_pos, e_type = expected.get(name, (None, None))
+            s_pos, s_type = stored.get(name, (None, None))
+            rows.append((table, name, e_pos, s_pos, e_type, s_type,
+                         e_pos is not None and e_pos == s_pos and e_type == s_type))
+    return spark.createDataFrame(rows, "table_name string, column_name string, "
+                                 "expected_position int, stored_position int, "
+                                 "expected_type string, stored_type string, passed boolean")
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Null and repeated primary keys of every stored table with a declared key.
+
+    Each key is counted with one aggregate over its distinct key values, so
+    repeated keys are found without collecting any key.
+    """
+    parts = []
+    for table, key in dims.PRIMARY_KEYS.items():
+        df = read_table(spark, root, table)
+        per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        keyed = per_key.agg(
+            F.coalesce(F.sum("__n"), F.lit(0)).alias("__keyed"),
+            F.count(F.lit(1)).alias("__distinct"),
+            F.count_if(F.col("__n") > 1).alias("repeated_keys"))
+        totals = df.agg(F.count(F.lit(1)).alias("row_count"),
+                        F.count_if(F.col(key).isNull()).alias("null_keys"))
+        parts.append(totals.crossJoin(keyed).select(
+            F.lit(table).alias("table_name"), F.lit(key).alias("key_column"),
+            F.col("row_count").cast("bigint"), F.col("null_keys").cast("bigint"),
+            F.col("repeated_keys").cast("bigint"),
+            (F.col("__keyed") - F.col("__distinct")).cast("bigint").alias("extra_rows")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("passed", (F.col("null_keys") == 0) & (F.col("extra_rows") == 0))
+
+
+# Foreign keys of the fact: (key, target table, target column, source column).
+FOREIGN_KEYS = [
+    ("ident", "airport", "ident", "i94port"),
+    ("country_code", "country", "country_code", "i94res"),
+    ("temperature_id", "temperature", "temperature_id", "i94res"),
+    ("migrant_id", "migrant", "migrant_id", None),
+    ("status_flag_id", "status", "status_flag_id", None),
+    ("visa_id", "visa", "visa_id", None),
+    ("state_code", "state", "state_code", "i94addr"),
+    ("arrdate", "time", "arrdate", "arrdate"),
+]
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Unresolved lookups and orphan keys of every foreign key of the stored fact.
+
+    The fact is first reduced to its distinct key values with their row
+    counts, so the orphan test is a join of key sets, not of fact rows.
+    """
+    fact = read_table(spark, root, "immigration")
+    parts = []
+    for key, target, column, source in FOREIGN_KEYS:
+        unresolved = F.col(key).isNull() & (F.col(source).isNotNull() if source else F.lit(True))
+        counts = fact.agg(F.count(F.lit(1)).alias("fact_rows"),
+                          F.count_if(F.col(key).isNull()).alias("null_keys"),
+                          F.count_if(unresolved).alias("unresolved"))
+        per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(
+            F.count(F.lit(1)).alias("__n"))
+        targets = read_table(spark, root, target).select(F.col(column).alias(key)).distinct()
+        orphans = per_key.join(targets, key, "left_anti").agg(
+            F.coalesce(F.sum("__n"), F.lit(0)).alias("orphan_rows"))
+        parts.append(counts.crossJoin(orphans).select(
+            F.lit(key).alias("foreign_key"), F.lit(target).alias("target_table"),
+            *[F.col(c).cast("bigint") for c in ("fact_rows", "null_keys", "unresolved",
+                                                "orphan_rows")]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("passed", F.col("orphan_rows") == 0)
+
+
+def check_source_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored fact rows against staged arrival rows that carry a cicid."""
+    source = read_table(spark, root, "staged_arrivals").where(F.col("cicid").isNotNull()) \
+        .agg(F.count(F.lit(1)).cast("bigint").alias("source_rows"))
+    fact = read_table(spark, root, "immigration").agg(
+        F.count(F.lit(1)).cast("bigint").alias("fact_rows"))
+    out = source.crossJoin(fact)
+    difference = F.col("fact_rows") - F.col("source_rows")
+    return out.select("source_rows", "fact_rows", difference.alias("difference"),
+                      (difference == 0).alias("passed"))
+
+
+def check_non_empty_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return check_non_empty(spark, built_star(spark, source_dir))
+
+
+def check_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return check_columns(spark, built_star(spark, source_dir))
+
+
+def check_primary_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return check_primary_keys(spark, built_star(spark, source_dir))
+
+
+def check_foreign_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return check_foreign_keys(spark, built_star(spark, source_dir))
+
+
+def check_source_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return check_source_counts(spark, built_star(spark, source_dir))

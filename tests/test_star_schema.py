@@ -82,3 +82,56 @@ def test_arrivals_by_state_top_k(spark, built):
     top = arrivals_by_state(read_table(spark, root, "immigration"),
                             read_table(spark, root, "state"), k=5).collect()
     assert top == full[:5]
+
+
+def test_check_columns_pass_on_built_tables(spark, built):
+    from starmart.plans.star import check_columns
+    _, root, _ = built
+    rows = check_columns(spark, root).collect()
+    assert rows and all(r["passed"] for r in rows)
+
+
+def test_check_primary_keys_match_sql(spark, built):
+    from starmart.plans.star import check_primary_keys
+    source, root, _ = built
+    got = {r["table_name"]: r for r in check_primary_keys(spark, root).collect()}
+    assert set(got) == {"migrant", "status", "visa", "state", "time", "airport",
+                        "temperature", "country", "immigration"}
+    from tests.support import duckdb_rows
+    _, rows = duckdb_rows(source, with_star(
+        "SELECT count(*), count(*) - count(cicid), count(cicid) - count(DISTINCT cicid), "
+        "(SELECT count(*) FROM (SELECT cicid FROM fact WHERE cicid IS NOT NULL "
+        "GROUP BY cicid HAVING count(*) > 1) r) FROM fact"))
+    total, nulls, extra, repeated = rows[0]
+    fact = got["immigration"]
+    assert (fact["row_count"], fact["null_keys"], fact["extra_rows"], fact["repeated_keys"]) == \
+        (total, nulls, extra, repeated)
+    assert got["migrant"]["passed"] and got["time"]["passed"]
+
+
+def test_check_foreign_keys_and_source_counts(spark, built):
+    from starmart.plans.star import check_foreign_keys, check_source_counts
+    source, root, _ = built
+    fks = {r["foreign_key"]: r for r in check_foreign_keys(spark, root).collect()}
+    assert all(r["passed"] for r in fks.values())
+    assert fks["migrant_id"]["null_keys"] == 0
+    from tests.support import duckdb_rows
+    _, rows = duckdb_rows(source, with_star(
+        "SELECT count(*) FILTER (WHERE ident IS NULL AND i94port IS NOT NULL) FROM fact"))
+    assert fks["ident"]["unresolved"] == rows[0][0]
+    counts = check_source_counts(spark, root).first()
+    _, rows = duckdb_rows(source, with_star(
+        "SELECT count(*) FROM staged_arrivals WHERE cicid IS NOT NULL"))
+    assert counts["source_rows"] == rows[0][0]
+    assert counts["difference"] == counts["fact_rows"] - counts["source_rows"]
+
+
+def test_build_fails_on_an_empty_table(spark, data_dir):
+    from starmart.plans.star import StarBuildError, check_non_empty
+    root = run_dir(spark, "test-empty")
+    empty = spark.createDataFrame([], "a int")
+    empty.write.parquet(f"{root}/migrant")
+    rows = {r["table_name"]: r for r in check_non_empty(spark, root).collect()}
+    assert rows["migrant"]["row_count"] == 0 and not rows["migrant"]["passed"]
+    assert rows["status"]["row_count"] == 0 and not rows["status"]["passed"]
+    assert StarBuildError
