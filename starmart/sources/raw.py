@@ -49,6 +49,7 @@ PROFILED_TABLES = ("arrivals", "city_temperatures", "city_demographics", "airpor
 
 
 def raw_schema(name: str) -> StructType:
+    """The declared schema of raw table ``name``."""
     return StructType.fromDDL(RAW_SCHEMAS[name])
 
 
