@@ -63,3 +63,9 @@ def assert_matches_sql(df, source_dir: str, sql: str, places: int = 9,
     assert len(got_n) == len(exp_n), (len(got_n), len(exp_n))
     for g, e in zip(got_n, exp_n):
         assert g == e, (g, e)
+
+
+def with_star_free(select: str) -> str:
+    """``select`` over the raw tables with the staged and current arrivals as CTEs."""
+    from starmart.plans.staging import with_staging
+    return with_staging(select)
