@@ -52,3 +52,29 @@ def test_stored_tables_replace_and_round_trip(spark, data_dir):
     write_table(raw, root, "country")
     write_table(raw, root, "country")
     assert normalized(read_table(spark, root, "country").collect()) == normalized(raw.collect())
+
+
+def test_sas_extracts_read_one_task_per_file(spark):
+    import pandas as pd
+
+    from starmart.sources.sas import read_sas_extracts
+    from tests.xport import write_xport
+    root = run_dir(spark, "test-sas")
+    os.makedirs(root, exist_ok=True)
+    columns = [("cicid", "num", 8), ("i94port", "char", 3), ("arrdate", "num", 8),
+               ("occup", "char", 80)]
+    # Made-up extract rows, including a missing number and blank text.
+    months = {
+        1: [(1, "NYC", 20454.0, "STU"), (2, "LOS", None, None)],
+        2: [(3, "SFR", 20486.0, "A long occupation text"), (4, "", -1.5, "")],
+    }
+    for month, rows in months.items():
+        write_xport(f"{root}/arrivals_{month:02d}.xpt", columns, rows)
+        assert len(pd.read_sas(f"{root}/arrivals_{month:02d}.xpt", format="xport")) == len(rows)
+    df = read_sas_extracts(spark, root, "arrivals_*.xpt")
+    assert df.rdd.getNumPartitions() == 2
+    got = sorted((r["cicid"], r["i94port"], r["arrdate"], r["occup"], r["i94yr"])
+                 for r in df.collect())
+    assert got == [(1, "NYC", 20454.0, "STU", None), (2, "LOS", None, None, None),
+                   (3, "SFR", 20486.0, "A long occupation text", None),
+                   (4, None, -1.5, None, None)]
