@@ -53,6 +53,13 @@ def arrivals_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
                              read_table(spark, root, "state"))
 
 
+def top_states_job(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` states with the most arrivals (five, as the original report showed)."""
+    root = built_star(spark, source_dir)
+    return arrivals_by_state(read_table(spark, root, "immigration"),
+                             read_table(spark, root, "state"), k=k)
+
+
 def climate_by_destination(fact: DataFrame, temperature: DataFrame,
                            state: DataFrame) -> DataFrame:
     """Per state: arrivals, those with a home temperature, its mean, foreign-born share.
@@ -174,3 +181,5 @@ GROUP BY st.state
 HAVING st.state IS NOT NULL AND st.state <> 'None'
 ORDER BY total_migrants DESC, st.state
 """)
+
+TOP_STATES_SQL = ARRIVALS_BY_STATE_SQL + "LIMIT 5\n"

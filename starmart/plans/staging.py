@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.cleaning import conform, dedup_rows, drop_empty_rows
+from starmart.operators.cleaning import (
+    conform,
+    dedup_rows,
+    drop_empty_rows,
+    drop_sparse_columns,
+)
 from starmart.session import run_dir
 from starmart.sources.raw import read_raw
 from starmart.sources.tables import read_table, write_table
@@ -267,3 +272,27 @@ TEMPERATURE_STAGING_SQL = with_staging("SELECT * FROM staged_temperatures")
 DEMOGRAPHICS_STAGING_SQL = with_staging("SELECT * FROM staged_demographics")
 AIRPORT_STAGING_SQL = with_staging("SELECT * FROM staged_airports")
 CURRENT_ARRIVALS_TABLE_SQL = with_staging("SELECT * FROM current_arrivals")
+
+
+def raw_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw arrivals as stored, read with the declared schema."""
+    return read_raw(spark, source_dir, "arrivals")
+
+
+def typed_arrivals_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw arrivals bound by name to the staged schema (casts only)."""
+    return conform(read_raw(spark, source_dir, "arrivals"), STAGED_ARRIVALS_SCHEMA)
+
+
+def arrivals_without_empty_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed arrivals without rows that are missing in every column."""
+    return drop_empty_rows(typed_arrivals_job(spark, source_dir))
+
+
+def arrivals_without_sparse_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw arrivals without the columns missing in at least 90 percent of rows.
+
+    The model columns are protected, so only genuinely optional columns go.
+    """
+    return drop_sparse_columns(read_raw(spark, source_dir, "arrivals"), 90.0,
+                               keep=[c.split()[0] for c in STAGED_ARRIVALS_SCHEMA.split(", ")])
