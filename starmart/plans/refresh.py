@@ -17,7 +17,7 @@ from starmart.operators.lookups import null_safe_match
 from starmart.plans import dimensions as dims
 from starmart.plans.fact import FACT_COLUMNS, fact_immigration
 from starmart.plans.staging import current_arrivals, stage_arrivals
-from starmart.plans.star import STAGED_TABLES, build_dimensions
+from starmart.plans.star import STAGED_TABLES
 from starmart.session import run_dir, table_path
 from starmart.sources.raw import read_raw
 from starmart.sources.tables import append_table, read_table, write_table
@@ -135,6 +135,3 @@ def monthly_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
         refresh_month(spark, source_dir, root, month)
     return stored_fact(spark, root)
 
-
-__all__ = ["append_new_members", "arrivals_upsert_job", "build_dimensions", "merge_month",
-           "monthly_refresh_job", "refresh_month", "stored_fact", "upsert_months"]
