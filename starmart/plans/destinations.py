@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.rounding import rounded_mean
+from starmart.functions.rounding import rounded_mean, rounded_mean_sql
 from starmart.operators.lookups import sized_broadcast
 from starmart.plans.dimensions import dim_state
 from starmart.plans.fact import with_star
@@ -183,3 +183,48 @@ ORDER BY total_migrants DESC, st.state
 """)
 
 TOP_STATES_SQL = ARRIVALS_BY_STATE_SQL + "LIMIT 5\n"
+
+ARRIVALS_PER_FOREIGN_BORN_SQL = with_star("""
+SELECT state_code, state, arrivals, foreign_born, per_1000_foreign_born,
+       CAST(row_number() OVER (ORDER BY per_1000_foreign_born DESC NULLS LAST, state_code,
+                               state) AS INTEGER) AS rank
+FROM (SELECT s.state_code, s.state, CAST(coalesce(c.n, 0) AS BIGINT) AS arrivals,
+             CAST(s.foreign_born AS BIGINT) AS foreign_born,
+             CASE WHEN s.foreign_born <> 0
+                  THEN 1000.0 * coalesce(c.n, 0) / s.foreign_born END AS per_1000_foreign_born
+      FROM dim_state s
+      LEFT JOIN (SELECT i94addr, count(*) AS n FROM current_arrivals GROUP BY 1) c
+        ON s.state_code = c.i94addr) r
+""")
+
+CLIMATE_BY_DESTINATION_SQL = with_star("""
+SELECT s.state_code, s.state, CAST(coalesce(f.arrivals, 0) AS BIGINT) AS arrivals,
+       CAST(coalesce(f.with_home_temperature, 0) AS BIGINT) AS with_home_temperature,
+       f.mean_home_temperature,
+       CASE WHEN s.total_population <> 0
+            THEN CAST(s.foreign_born AS DOUBLE) / s.total_population END AS foreign_born_share
+FROM dim_state s
+LEFT JOIN (SELECT f.state_code, count(*) AS arrivals,
+                  count(f.temperature_id) AS with_home_temperature,
+                  avg(t.average_temperature) FILTER (WHERE f.temperature_id IS NOT NULL)
+                    AS mean_home_temperature
+           FROM fact f LEFT JOIN dim_temperature t ON f.temperature_id = t.temperature_id
+           GROUP BY f.state_code) f
+  ON s.state_code = f.state_code
+""")
+
+STATE_POPULATION_CITY_GRAIN_SQL = with_star(f"""
+SELECT state_code, state, CAST(count(*) AS BIGINT) AS cities,
+       {rounded_mean_sql('median_age')} AS median_age,
+       CAST(sum(total_population) AS BIGINT) AS total_population,
+       CAST(sum(male_population) AS BIGINT) AS male_population,
+       CAST(sum(female_population) AS BIGINT) AS female_population,
+       CAST(sum(foreign_born) AS BIGINT) AS foreign_born,
+       {rounded_mean_sql('average_household_size')} AS average_household_size
+FROM (SELECT city, state_code, state, max(median_age) AS median_age,
+             max(total_population) AS total_population, max(male_population) AS male_population,
+             max(female_population) AS female_population, max(foreign_born) AS foreign_born,
+             max(average_household_size) AS average_household_size
+      FROM staged_demographics GROUP BY city, state_code, state) c
+GROUP BY state_code, state
+""")
