@@ -22,6 +22,24 @@ LOCAL_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes.  Adaptive execution
+# sizes shuffle partitions from the data and splits skewed join partitions;
+# the shuffle partition count is an upper bound it coalesces from.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "starmart") -> SparkSession:
     """Start (or reuse) a local session configured like a small cluster."""
