@@ -116,16 +116,22 @@ def city_climate_clusters(staged: DataFrame, k: int = 5, seed: int = 7) -> DataF
     """Cluster cities by their standardized seasonal profile with k-means.
 
     Output: the city columns, cluster, mean temperature and the seasonal range
-    (warmest minus coldest month).
+    (warmest minus coldest month).  ``k`` is capped at the number of cities.
+    The profiles are checkpointed, since k-means passes over them many times.
     """
-    profiles = city_climate_profiles(staged)
+    profiles = city_climate_profiles(staged).checkpoint()
     months = [f"m{m:02d}" for m in range(1, 13)]
-    assembler = VectorAssembler(inputCols=months, outputCol="profile")
-    scaler = StandardScaler(inputCol="profile", outputCol="features", withMean=True)
-    kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
-    clustered = model.transform(profiles)
     seasonal = F.greatest(*[F.col(m) for m in months]) - F.least(*[F.col(m) for m in months])
+    cities = profiles.count()
+    if cities < 2:
+        clustered = profiles.withColumn("cluster", F.lit(0))
+    else:
+        assembler = VectorAssembler(inputCols=months, outputCol="profile")
+        scaler = StandardScaler(inputCol="profile", outputCol="features", withMean=True)
+        kmeans = KMeans(k=min(k, cities), seed=seed, featuresCol="features",
+                        predictionCol="cluster")
+        model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
+        clustered = model.transform(profiles)
     return clustered.select(*CITY, F.col("cluster").cast("int"), "mean_temperature",
                             seasonal.alias("seasonal_range"))
 

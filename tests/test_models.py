@@ -59,3 +59,12 @@ def test_forecast_follows_a_linear_trend(spark):
     out = models.monthly_arrivals_forecast(current).first()
     assert out["forecast_month"] == "2016-04"
     assert out["forecast_arrivals"] == 40.0 and out["last_arrivals"] == 30
+
+
+def test_clusters_with_a_single_city(spark):
+    rows = [(f"2012-{m:02d}-01", float(m), 0.1, "Solo", "K", "1N", "1E") for m in range(1, 13)]
+    raw = spark.createDataFrame(rows, "dt string, average_temperature double, "
+                                "average_temperature_uncertainty double, city string, "
+                                "country string, latitude string, longitude string")
+    out = models.city_climate_clusters(stage_temperatures(raw)).collect()
+    assert len(out) == 1 and out[0]["cluster"] == 0 and out[0]["seasonal_range"] == 11.0
