@@ -28,10 +28,9 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key",
         offered = pairs.join(per_key, "key").groupBy("node").agg(F.min("__k").alias("__o"))
         updated = labels.join(offered, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("__o"), F.col("label")))
-            .alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "__old"), "node") \
-            .where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = updated
+            .alias("label"), F.col("label").alias("__old")).checkpoint()
+        changed = updated.where(F.col("label") < F.col("__old")).limit(1).count()
+        labels = updated.select("node", "label")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
