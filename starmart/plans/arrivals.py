@@ -205,6 +205,31 @@ def cicid_versions(staged: DataFrame) -> DataFrame:
     return grouped.where(F.col("versions") >= 2)
 
 
+def arrivals_by_port_state_flow(current: DataFrame) -> DataFrame:
+    """Arrivals per port of admission and destination state, with each state's
+    share of the port's arrivals: which ports feed which states."""
+    counts = current.where(F.col("i94port").isNotNull()).groupBy("i94port", "i94addr").agg(
+        _count())
+    return counts.select("i94port", "i94addr", "arrivals", share_within(counts, "i94port"))
+
+
+def visa_overstay_rate(current: DataFrame, as_of: dt.date | str = "2017-01-01") -> DataFrame:
+    """Per class of admission: arrivals with an admitted-until date, how many
+    overstayed (as in :func:`overstay_report`) and the overstay rate."""
+    until = F.try_to_date(F.col("dtaddto"), "MMddyyyy")
+    dated = current.select("visatype", until.alias("__until"),
+                           sas_date(F.col("depdate")).alias("__left"), "depdate") \
+        .where(F.col("__until").isNotNull())
+    late = F.col("depdate").isNotNull() & (F.col("__left") > F.col("__until"))
+    missing = F.col("depdate").isNull() & (F.col("__until") < F.lit(str(as_of)).cast("date"))
+    out = dated.groupBy("visatype").agg(
+        F.count(F.lit(1)).cast("bigint").alias("dated_arrivals"),
+        F.count_if(late).cast("bigint").alias("late_departures"),
+        F.count_if(missing).cast("bigint").alias("no_departures"))
+    rate = (F.col("late_departures") + F.col("no_departures")) / F.col("dated_arrivals")
+    return out.withColumn("overstay_rate", rate)
+
+
 def _current(spark: SparkSession, source_dir: str) -> DataFrame:
     return current_arrivals(stage_arrivals(read_raw(spark, source_dir, "arrivals")))
 
@@ -261,6 +286,14 @@ def late_arrival_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_arrival_report(_staged(spark, source_dir))
 
 
+def arrivals_by_port_state_flow_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals_by_port_state_flow(_current(spark, source_dir))
+
+
+def visa_overstay_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visa_overstay_rate(_current(spark, source_dir))
+
+
 def cicid_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return cicid_versions(_staged(spark, source_dir))
 
@@ -388,3 +421,24 @@ SELECT cicid, CAST(count(*) AS BIGINT) AS versions,
 FROM staged_arrivals WHERE cicid IS NOT NULL
 GROUP BY cicid HAVING count(*) >= 2
 """)
+
+ARRIVALS_BY_PORT_STATE_FLOW_SQL = with_staging("""
+SELECT i94port, i94addr, arrivals,
+       arrivals / sum(arrivals) OVER (PARTITION BY i94port) AS share
+FROM (SELECT i94port, i94addr, CAST(count(*) AS BIGINT) AS arrivals
+      FROM current_arrivals WHERE i94port IS NOT NULL GROUP BY ALL) c
+""")
+
+VISA_OVERSTAY_RATE_SQL = with_staging("""
+SELECT visatype, dated_arrivals, late_departures, no_departures,
+       (late_departures + no_departures) / dated_arrivals AS overstay_rate
+FROM (SELECT visatype, CAST(count(*) AS BIGINT) AS dated_arrivals,
+             CAST(count(*) FILTER (WHERE depdate IS NOT NULL
+                                   AND DATE '1960-01-01' + depdate > u) AS BIGINT)
+               AS late_departures,
+             CAST(count(*) FILTER (WHERE depdate IS NULL AND u < DATE '2017-01-01') AS BIGINT)
+               AS no_departures
+      FROM (SELECT visatype, depdate, CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) AS u
+            FROM current_arrivals) d
+      WHERE u IS NOT NULL GROUP BY visatype) g
+""")

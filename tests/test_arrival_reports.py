@@ -23,6 +23,8 @@ CASES = [
     ("age_band_by_residence", reports.AGE_BAND_BY_RESIDENCE_SQL),
     ("late_arrival_report", reports.LATE_ARRIVAL_REPORT_SQL),
     ("cicid_versions", reports.CICID_VERSIONS_SQL),
+    ("arrivals_by_port_state_flow", reports.ARRIVALS_BY_PORT_STATE_FLOW_SQL),
+    ("visa_overstay_rate", reports.VISA_OVERSTAY_RATE_SQL),
 ]
 
 
