@@ -2,8 +2,8 @@
 
 Sketch aggregates (HyperLogLog++, quantile summaries) merge partially before
 the shuffle, so a group holding a third of all rows still costs one small
-sketch per task.  Where a contract needs exact small answers, an exact pass
-runs only on the groups the sketch proved small.
+sketch per task.  Where small answers must be exact, an exact pass runs only
+on the groups the sketch proved small.
 """
 
 from __future__ import annotations
