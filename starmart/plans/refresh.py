@@ -1,8 +1,8 @@
 """Incremental loads: the current-arrivals table and the monthly star refresh.
 
-Both are built to be rerun safely.  The current table is rewritten as a new
-version per merged month, never in place, so a failed merge leaves the last
-good version readable.  The monthly refresh appends only unseen dimension
+Both are built to be rerun safely.  The current table is stored by cicid
+range, and a merge rewrites only the ranges its rows fall in.  The monthly
+refresh appends only unseen dimension
 members (their hashed ids never change) and replaces exactly one fact
 partition through dynamic partition overwrite.
 """
@@ -34,22 +34,49 @@ def merge_month(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_arrivals(merged)
 
 
-def upsert_months(spark: SparkSession, staged: DataFrame, root: str,
-                  months: list[int]) -> str:
-    """Merge ``staged`` one extract month at a time; returns the final table path.
+# Width of one cicid range partition of the stored current table.
+CICID_RANGE_WIDTH = 1_000_000
+
+
+def merge_into_current(spark: SparkSession, batch: DataFrame, root: str,
+                       range_width: int = CICID_RANGE_WIDTH) -> None:
+    """Merge staged ``batch`` rows into the current table stored below ``root``.
 
-    Each merge reads the previous version and writes the next one
-    (``current/v<n>``), so lineage stays one merge long.
+    The table is partitioned by cicid range.  Only the ranges holding a cicid
+    of the batch are read, merged and replaced (dynamic partition
+    overwrite); the others are not touched.  The merged ranges go through a
+    scratch copy first, since Spark cannot overwrite a path it reads.  A
+    merge that stops part-way is repaired by running it again: the
+    newest-version choice is idempotent and order-free.
     """
-    previous = None
-    path = None
-    for n, month in enumerate(months, start=1):
-        batch = staged.where(F.col("i94mon") == month)
-        current = None if previous is None else spark.read.parquet(previous)
-        path = table_path(root, f"current/v{n:05d}")
-        merge_month(current, batch).write.mode("overwrite").parquet(path)
-        previous = path
-    return path
+    bucket = F.floor(F.col("cicid") / range_width).cast("bigint")
+    rows = batch.where(F.col("cicid").isNotNull())
+    current_path = table_path(root, "current")
+    scratch = table_path(root, "current_merge")
+    stored = _stored_or_none(spark, root, "current")
+    if stored is None:
+        merged = merge_month(None, rows)
+    else:
+        touched = rows.select(bucket.alias("cicid_range")).distinct()
+        affected = stored.join(touched, "cicid_range", "left_semi").drop("cicid_range")
+        merged = merge_month(affected, rows)
+    (merged.withColumn("cicid_range", bucket).write.mode("overwrite")
+     .partitionBy("cicid_range").parquet(scratch))
+    (spark.read.parquet(scratch).write.mode("overwrite").partitionBy("cicid_range")
+     .option("partitionOverwriteMode", "dynamic").parquet(current_path))
+
+
+def read_current(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """The stored current table without its storage-only range column."""
+    return read_table(spark, root, "current").select(*columns)
+
+
+def upsert_months(spark: SparkSession, staged: DataFrame, root: str,
+                  months: list[int]) -> DataFrame:
+    """Merge ``staged`` into the current table one extract month at a time."""
+    for month in months:
+        merge_into_current(spark, staged.where(F.col("i94mon") == month), root)
+    return read_current(spark, root, staged.columns)
 
 
 def extract_months(staged: DataFrame) -> list[int]:
@@ -63,7 +90,7 @@ def arrivals_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "upsert")
     write_table(stage_arrivals(read_raw(spark, source_dir, "arrivals")), root, "staged_arrivals")
     staged = read_table(spark, root, "staged_arrivals")
-    return spark.read.parquet(upsert_months(spark, staged, root, extract_months(staged)))
+    return upsert_months(spark, staged, root, extract_months(staged))
 
 
 def _stored_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:

@@ -23,9 +23,8 @@ def test_upsert_ignores_merge_order_and_reruns(spark, data_dir):
     staged = stage_arrivals(read_raw(spark, source, "arrivals"))
     root = run_dir(spark, "test-upsert")
     months = refresh.extract_months(staged)
-    forward = spark.read.parquet(refresh.upsert_months(spark, staged, root + "/a", months))
-    backward = spark.read.parquet(refresh.upsert_months(
-        spark, staged, root + "/b", [*reversed(months), months[0]]))
+    forward = refresh.upsert_months(spark, staged, root + "/a", months)
+    backward = refresh.upsert_months(spark, staged, root + "/b", [*reversed(months), months[0]])
     whole = current_arrivals(staged)
     expected = normalized(whole.collect())
     assert normalized(forward.collect()) == expected
@@ -48,3 +47,18 @@ def test_refresh_keeps_other_months_and_ids(spark, data_dir):
     refresh.refresh_month(spark, source, root, 2)
     assert normalized(refresh.stored_fact(spark, root).collect()) == first
     assert normalized(spark.read.parquet(f"{root}/migrant").collect()) == members
+
+
+def test_merge_rewrites_only_touched_ranges(spark):
+    columns = "cicid bigint, i94mon int, dtadfile string, depdate int"
+    root = run_dir(spark, "test-ranges")
+    first = spark.createDataFrame([(5, 1, "20160101", None), (2_000_005, 1, "20160101", None)],
+                                  columns)
+    refresh.merge_into_current(spark, first, root, range_width=1_000_000)
+    untouched = sorted(os.listdir(f"{root}/current/cicid_range=2"))
+    later = spark.createDataFrame([(7, 2, "20160201", None), (5, 2, "20160301", 20500)], columns)
+    refresh.merge_into_current(spark, later, root, range_width=1_000_000)
+    assert sorted(os.listdir(f"{root}/current/cicid_range=2")) == untouched
+    got = sorted(tuple(r) for r in refresh.read_current(spark, root, first.columns).collect())
+    assert got == [(5, 2, "20160301", 20500), (7, 2, "20160201", None),
+                   (2_000_005, 1, "20160101", None)]
