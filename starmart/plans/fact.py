@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookups import lookup, null_safe_match
+from starmart.operators.lookups import lookup, null_safe_match, sized_broadcast
 from starmart.plans.dimensions import DIMENSION_CTES, MEMBER_IDS, MEMBER_KEYS, STAR_COLUMNS
 from starmart.plans.staging import with_staging
 
@@ -27,7 +27,12 @@ def fact_immigration(staged: DataFrame, airport: DataFrame, bridge: DataFrame,
         "airline", "fltno", "arrdate", "biryear", "gender", "entdepa", "entdepd",
         "matflag", "i94visa", "visatype", "visapost")
 
-    idents = airport.select(F.col("ident"))
+    # The airport listing grows with the data; only idents that equal some
+    # port can match, and ports are a short code list, so the lookup side is
+    # first cut down to them and stays small enough to broadcast.
+    ports = sized_broadcast(facts.select(F.col("i94port").alias("__port")).distinct())
+    idents = airport.select(F.col("ident")).join(
+        ports, F.col("ident") == F.col("__port"), "left_semi")
     facts = lookup(facts, idents, F.col("i94port") == F.col("ident"))
 
     codes = bridge.where(F.col("country_code").isNotNull()).select(
