@@ -167,6 +167,27 @@ def state_population_city_grain(demographics: DataFrame) -> DataFrame:
                       "foreign_born", "average_household_size")
 
 
+def city_match_rate(demographics: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per state: demographic cities, those with temperature readings, and the share.
+
+    City names compare as exact text.  The reading cities are reduced to
+    their distinct names before the join, so the join meets one row per name.
+    """
+    cities = demographics.select("state_code", "state", "city").distinct()
+    measured = readings.select(F.col("city").alias("__city")).distinct() \
+        .withColumn("__measured", F.lit(1))
+    joined = cities.join(measured, F.col("city") == F.col("__city"), "left")
+    out = joined.groupBy("state_code", "state").agg(
+        F.count(F.lit(1)).cast("bigint").alias("cities"),
+        F.count("__measured").cast("bigint").alias("matched_cities"))
+    return out.withColumn("match_rate", F.col("matched_cities") / F.col("cities"))
+
+
+def city_match_rate_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return city_match_rate(stage_demographics(read_raw(spark, source_dir, "city_demographics")),
+                           read_raw(spark, source_dir, "city_temperatures"))
+
+
 def state_population_city_grain_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return state_population_city_grain(
         stage_demographics(read_raw(spark, source_dir, "city_demographics")))
@@ -228,3 +249,11 @@ FROM (SELECT city, state_code, state, max(median_age) AS median_age,
       FROM staged_demographics GROUP BY city, state_code, state) c
 GROUP BY state_code, state
 """)
+
+CITY_MATCH_RATE_SQL = with_star("""
+SELECT state_code, state, CAST(count(*) AS BIGINT) AS cities,
+       CAST(count(m.city) AS BIGINT) AS matched_cities, count(m.city) / count(*) AS match_rate
+FROM (SELECT DISTINCT state_code, state, city FROM staged_demographics) c
+LEFT JOIN (SELECT DISTINCT city FROM city_temperatures) m ON c.city = m.city
+GROUP BY state_code, state
+""")

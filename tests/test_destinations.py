@@ -14,6 +14,7 @@ CASES = [
     ("arrivals_per_foreign_born", destinations.ARRIVALS_PER_FOREIGN_BORN_SQL),
     ("climate_by_destination", destinations.CLIMATE_BY_DESTINATION_SQL),
     ("state_population_city_grain", destinations.STATE_POPULATION_CITY_GRAIN_SQL),
+    ("city_match_rate", destinations.CITY_MATCH_RATE_SQL),
 ]
 
 
