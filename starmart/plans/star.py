@@ -10,6 +10,8 @@ from the last stored layer instead of from the raw files.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -39,29 +41,47 @@ STAGED_TABLES = {
 }
 
 
+def run_concurrently(*writes) -> None:
+    """Run independent Spark jobs at the same time and wait for all of them.
+
+    Each callable submits its own jobs; Spark schedules jobs from different
+    threads side by side, so small writes share the cluster instead of
+    running one after another.  The first failure is raised after all finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(write) for write in writes]
+    for future in futures:
+        future.result()
+
+
 class StarBuildError(RuntimeError):
     """Raised when a stored star-schema table fails its non-empty check."""
 
 
 def stage_inputs(spark: SparkSession, source_dir: str, root: str) -> None:
     """Stage the four raw data inputs and store them below ``root``."""
-    for name, (raw_name, stage) in STAGED_TABLES.items():
-        write_table(stage(read_raw(spark, source_dir, raw_name)), root, name)
+    def staging(name, raw_name, stage):
+        return lambda: write_table(stage(read_raw(spark, source_dir, raw_name)), root, name)
+    run_concurrently(*[staging(name, raw_name, stage)
+                       for name, (raw_name, stage) in STAGED_TABLES.items()])
 
 
 def build_dimensions(spark: SparkSession, source_dir: str, root: str) -> None:
     """Build and store the eight dimensions and the bridge from staged tables."""
     arrivals = read_table(spark, root, "staged_arrivals")
-    write_table(dims.dim_migrant(arrivals), root, "migrant")
-    write_table(dims.dim_status(arrivals), root, "status")
-    write_table(dims.dim_visa(arrivals), root, "visa")
-    write_table(dims.dim_state(read_table(spark, root, "staged_demographics")), root, "state")
-    write_table(dims.dim_time(arrivals), root, "time")
-    write_table(dims.dim_airport(read_table(spark, root, "staged_airports")), root, "airport")
-    temperature = dims.dim_temperature(read_table(spark, root, "staged_temperatures"))
-    write_table(temperature, root, "temperature")
-    countries = dims.dim_country(read_raw(spark, source_dir, "residence_countries"))
-    write_table(countries, root, "country")
+    demographics = read_table(spark, root, "staged_demographics")
+    airports = read_table(spark, root, "staged_airports")
+    readings = read_table(spark, root, "staged_temperatures")
+    countries = read_raw(spark, source_dir, "residence_countries")
+    run_concurrently(
+        lambda: write_table(dims.dim_migrant(arrivals), root, "migrant"),
+        lambda: write_table(dims.dim_status(arrivals), root, "status"),
+        lambda: write_table(dims.dim_visa(arrivals), root, "visa"),
+        lambda: write_table(dims.dim_state(demographics), root, "state"),
+        lambda: write_table(dims.dim_time(arrivals), root, "time"),
+        lambda: write_table(dims.dim_airport(airports), root, "airport"),
+        lambda: write_table(dims.dim_temperature(readings), root, "temperature"),
+        lambda: write_table(dims.dim_country(countries), root, "country"))
     bridge = dims.bridge_country_temperature(read_table(spark, root, "country"),
                                              read_table(spark, root, "temperature"))
     write_table(bridge, root, "country_temperature_mapping")
