@@ -17,7 +17,7 @@ from starmart.operators.lookups import null_safe_match
 from starmart.plans import dimensions as dims
 from starmart.plans.fact import FACT_COLUMNS, fact_immigration
 from starmart.plans.staging import current_arrivals, stage_arrivals
-from starmart.plans.star import STAGED_TABLES
+from starmart.plans.star import STAGED_TABLES, run_concurrently
 from starmart.session import run_dir, table_path
 from starmart.sources.raw import read_raw
 from starmart.sources.tables import append_table, read_table, write_table
@@ -122,13 +122,20 @@ def refresh_month(spark: SparkSession, source_dir: str, root: str, month: int) -
     raw = read_raw(spark, source_dir, "arrivals").where(F.col("i94mon") == float(month))
     write_table(stage_arrivals(raw), root, f"staged_month/i94mon={month}")
     staged = read_table(spark, root, f"staged_month/i94mon={month}")
-    for name in ("migrant", "status", "visa"):
+
+    def members(name):
         keys = [dst for dst, _ in dims.MEMBER_KEYS[name]]
-        append_new_members(spark, dims.attribute_dimension(staged, name), root, name, keys)
-    append_new_members(spark, dims.dim_time(staged), root, "time", ["arrdate"])
-    for name, (raw_name, stage) in STAGED_TABLES.items():
-        if name != "staged_arrivals":
-            write_table(stage(read_raw(spark, source_dir, raw_name)), root, name)
+        return lambda: append_new_members(spark, dims.attribute_dimension(staged, name),
+                                          root, name, keys)
+
+    def restage(name, raw_name, stage):
+        return lambda: write_table(stage(read_raw(spark, source_dir, raw_name)), root, name)
+
+    run_concurrently(
+        *[members(name) for name in ("migrant", "status", "visa")],
+        lambda: append_new_members(spark, dims.dim_time(staged), root, "time", ["arrdate"]),
+        *[restage(name, raw_name, stage) for name, (raw_name, stage) in STAGED_TABLES.items()
+          if name != "staged_arrivals"])
     _rebuild_reference_dimensions(spark, source_dir, root)
     t = {name: read_table(spark, root, name) for name in
          ("airport", "country_temperature_mapping", "migrant", "status", "visa", "state", "time")}
@@ -139,12 +146,15 @@ def refresh_month(spark: SparkSession, source_dir: str, root: str, month: int) -
 
 
 def _rebuild_reference_dimensions(spark: SparkSession, source_dir: str, root: str) -> None:
-    write_table(dims.dim_state(read_table(spark, root, "staged_demographics")), root, "state")
-    write_table(dims.dim_airport(read_table(spark, root, "staged_airports")), root, "airport")
-    write_table(dims.dim_temperature(read_table(spark, root, "staged_temperatures")),
-                root, "temperature")
-    write_table(dims.dim_country(read_raw(spark, source_dir, "residence_countries")),
-                root, "country")
+    demographics = read_table(spark, root, "staged_demographics")
+    airports = read_table(spark, root, "staged_airports")
+    readings = read_table(spark, root, "staged_temperatures")
+    countries = read_raw(spark, source_dir, "residence_countries")
+    run_concurrently(
+        lambda: write_table(dims.dim_state(demographics), root, "state"),
+        lambda: write_table(dims.dim_airport(airports), root, "airport"),
+        lambda: write_table(dims.dim_temperature(readings), root, "temperature"),
+        lambda: write_table(dims.dim_country(countries), root, "country"))
     bridge = dims.bridge_country_temperature(read_table(spark, root, "country"),
                                              read_table(spark, root, "temperature"))
     write_table(bridge, root, "country_temperature_mapping")
