@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.graph import connected_components
+from starmart.operators.graph import connected_components, links_through_keys
 from starmart.operators.sketches import (
     approx_distinct_by_group,
     approx_quantiles,
@@ -62,12 +62,13 @@ def traveller_linkage(raw: DataFrame) -> DataFrame:
         "cicid", F.concat(F.lit("a:"), (F.col("admnum") + F.lit(0.0)).cast("string")).alias("key"))
     ins = rows.where(F.col("insnum").isNotNull()).select(
         "cicid", F.concat(F.lit("i:"), F.col("insnum")).alias("key"))
-    own = rows.select("cicid", F.concat(F.lit("c:"), F.col("cicid").cast("string")).alias("key"))
-    edges = admission.unionByName(ins).unionByName(own)
-    labels = connected_components(edges, "cicid", "key")
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("traveller_size"))
-    return labels.join(sizes, "component").select(
-        F.col("node").alias("cicid"), F.col("component").alias("traveller_id"), "traveller_size")
+    links = links_through_keys(admission.unionByName(ins), "cicid", "key")
+    linked = connected_components(links).toDF("cicid", "traveller_id")
+    sizes = linked.groupBy("traveller_id").agg(F.count(F.lit(1)).alias("traveller_size"))
+    found = linked.join(sizes, "traveller_id")
+    return rows.select("cicid").distinct().join(found, "cicid", "left").select(
+        "cicid", F.coalesce("traveller_id", "cicid").alias("traveller_id"),
+        F.coalesce("traveller_size", F.lit(1)).cast("bigint").alias("traveller_size"))
 
 
 def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
