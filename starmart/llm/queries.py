@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language_id, sequence_packing, simhash_dedup
+from starmart.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    sequence_packing,
+    shard_ring,
+    simhash_dedup,
+    substring_dedup,
+)
 from starmart.session import table_path
 
 
@@ -36,6 +44,13 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.size("found.spans") > 0).alias("contaminated"))
 
 
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page and its length in code points."""
+    pages = read(spark, source_dir, "pages")
+    return pages.select("page_id", "url", html_text.extract_main_text(pages["html"]).alias(
+        "text")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted language of every document; a third of the ids is held out of training."""
     documents = read(spark, source_dir, "documents")
@@ -46,6 +61,14 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "held_out", "found.*")
 
 
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document repeat earlier passages, and a digest of the rest."""
+    documents = read(spark, source_dir, "documents").select("doc_id", "text")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    return substring_dedup.remove_repeats(documents).select(
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash_dedup.near_duplicate_groups(read(spark, source_dir, "documents"))
@@ -57,3 +80,14 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every document's token pieces in sequences of 1,024 tokens."""
     pieces = sequence_packing.tokenize_pieces(read(spark, source_dir, "documents"), keep_ids=False)
     return sequence_packing.pack(pieces.drop("ids"))
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shard and slot of every document among eight shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read(spark, source_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"))
+    placed = shard_ring.assign_shards(rows, [F.col("doc_id"), F.col("text_crc32")], shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
+                         "slot", F.lit(None).cast("int").alias("grown_shard"))

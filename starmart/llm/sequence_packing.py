@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
-import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starmart.session import run_dir
 
-# A space between two white-space characters: where one occurs, words can't be
-# encoded one by one, as a tokenizer joins such runs.
-_WIDE_SPACE = re.compile(r"\s \s")
-# Encoded words that a task remembers.
-CACHED_WORDS = 300_000
+# Runs of white space that a tokenizer may join.  In texts without them the ids of the
+# words, each with the space before it, make up the ids of the text.
+_LONG_SPACE = re.compile(r"\s\s\s|\s\s\Z")
+# How the tokenizer splits a text before it merges bytes.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Encoded words that a worker remembers.
+CACHED_WORDS = 600_000
 # Groups that the pieces of one length are numbered in, so no length is one task.
 SALTS = 64
 
@@ -28,34 +33,45 @@ PIECE = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_toke
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of frequent words.
-
-    The tokenizer cuts a text before every single space anyway, so the ids of
-    the words, each with its space, make up the ids of the text.
-    """
+    """Encodes texts word by word and remembers the ids of words it has seen."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.encode = tiktoken.Encoding("byte-bpe", pat_str=_PATTERN, mergeable_ranks=ranks,
+                                        special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.encode(text)).tobytes()
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
-        text = text.encode("utf-8", "replace").decode("utf-8")
-        if _WIDE_SPACE.search(text):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        new = list({word for word in words if word not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known = {}
-            new = list(set(words))
-        self.known.update(zip(new, self._encode([" " + word for word in new])))
-        return self._encode([first])[0] + b"".join(map(self.known.__getitem__, words))
+        if _LONG_SPACE.search(text):
+            return self._ids(text)
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        parts, known = [], self.known
+        for line in text.split("\n"):
+            first, *words = line.split(" ")
+            parts.append(self._ids(first))
+            for word in words:
+                ids = known.get(word)
+                if ids is None:
+                    ids = known[word] = self._ids(" " + word)
+                parts.append(ids)
+            parts.append(self.line_feed)
+        return b"".join(parts[:-1])
+
+    @cached_property
+    def line_feed(self) -> bytes:
+        return self._ids("\n")
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker."""
+    return WordEncoder(path)
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer: str | None = None, window: int = 1024,
@@ -65,15 +81,14 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str | None = None, window:
     A document is the ids of its text (null: none) followed by ``end_id``, so
     it always gives a piece.  Returns doc_id, start, length, ids_crc32 (of the
     ids as little-endian unsigned 32-bit numbers), doc_tokens, and the ids in
-    that form (null without ``keep_ids``).  ``tokenizer`` is the path of a tokenizer
-    file on every executor; by default byte_bpe_50k.json in $TOKENIZER_DIR.
+    that form (null without ``keep_ids``).  ``tokenizer`` is the path of a rank file
+    on every executor; by default byte_bpe_50k.tiktoken in $TOKENIZER_DIR.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(path)
-        last = np.array([end_id], "<u4").tobytes()
+        encoder = word_encoder(path)
+        last = array("I", [end_id]).tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].astype("object"), batch["text"]):

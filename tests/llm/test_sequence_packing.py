@@ -22,20 +22,21 @@ TEXTS = ["", "One two  three", "a \n b\n\n c   d", "tab\t x", " lead and trail "
 
 
 @pytest.fixture(scope="module")
-def tokenizer_path():
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_dir():
+    return os.environ["TOKENIZER_DIR"]
 
 
 @pytest.fixture(scope="module")
-def tokenizer(tokenizer_path):
-    found = Tokenizer.from_file(tokenizer_path)
+def tokenizer(tokenizer_dir):
+    found = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     found.encode_special_tokens = True
     return found
 
 
-def test_words_encode_as_whole_texts_do(tokenizer, tokenizer_path):
-    draw, encoder = random.Random(1), WordEncoder(tokenizer_path)
-    drawn = ["".join(draw.choices(" \n\tab.'sé1 ", k=30)) for _ in range(500)]
+def test_words_encode_as_whole_texts_do(tokenizer, tokenizer_dir):
+    draw, encoder = random.Random(1), WordEncoder(
+        os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    drawn = ["".join(draw.choices(" \n\tab.'sé1 ", k=30)) for _ in range(2000)]
     for text in TEXTS + drawn:
         got = np.frombuffer(encoder.ids(text), "<u4").tolist()
         assert got == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
