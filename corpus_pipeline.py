@@ -7,8 +7,15 @@ stored and read again as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from starmart.llm import decontamination, language_id, sequence_packing, simhash_dedup
+from pyspark.sql import functions as F
+
+from starmart.llm import (
+    decontamination,
+    language_id,
+    sequence_packing,
+    simhash_dedup,
+    substring_dedup,
+)
 from starmart.llm.queries import read
 from starmart.session import run_dir
 
@@ -24,6 +31,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame,
     return simhash_dedup.drop_near_duplicates(docs, shingle=4, distance=4)
 
 
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Cut passages of 20 words and more that an earlier document has; emptied documents go."""
+    cut = substring_dedup.remove_repeats(docs)
+    return cut.where("n_removed = 0 OR n_removed < n_words").withColumn("n_chars", F.length("text").cast(
+        docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     return decontamination.drop_contaminated(docs, read(spark, source_dir, "benchmark"))
@@ -37,6 +51,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 STAGES = [
     ("language identification", keep_known_languages),
     ("near-duplicate removal", keep_one_of_near_duplicates),
+    ("substring deduplication", remove_repeated_passages),
     ("benchmark decontamination", drop_benchmark_documents),
     ("packing", pack_sequences),
 ]

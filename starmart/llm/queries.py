@@ -13,10 +13,13 @@ from starmart.llm import (
     decontamination,
     html_text,
     language_id,
+    quality_model,
     sequence_packing,
     shard_ring,
     simhash_dedup,
     substring_dedup,
+    toxicity_model,
+    vector_search,
 )
 from starmart.session import table_path
 
@@ -91,3 +94,37 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = shard_ring.assign_shards(rows, [F.col("doc_id"), F.col("text_crc32")], shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    rows = read(spark, source_dir, "embeddings")
+    return vector_search.nearest_neighbours(rows, rows.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def _labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Texts with their label, one row per document id and label value."""
+    known = labels.select("doc_id", label).dropna().distinct()
+    return documents.select("doc_id", "text").join(known, "doc_id")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the ids is held out of training."""
+    documents = read(spark, source_dir, "documents")
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 5) == 0, F.lit(False))
+    labelled = _labelled(documents.where(~held_out), read(spark, source_dir, "labels"), "quality")
+    model = quality_model.train_quality_model(labelled)
+    score = quality_model.quality_score(documents["text"], model, spark)
+    return documents.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the ids is held out of training."""
+    documents = read(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 4) == 2, F.lit(False))
+    labelled = _labelled(documents.where(~held_out), read(spark, source_dir, "labels"), "toxic")
+    model = toxicity_model.train_toxicity_model(labelled)
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
