@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,12 @@ from starmart.llm.simhash_dedup import text_key
 from starmart.session import run_dir
 
 # Words of an anchor.
-ANCHOR = 8
+ANCHOR = 5
 # Passages of an anchor that occurs more often are cut into single windows, which
 # meet by their words instead, so no place has to hold all that surrounds it.
 FREQUENT = 1000
+PASSAGE = pa.schema([("meet", pa.int64()), ("passage", pa.binary()), ("order", pa.int64()),
+                     ("key", pa.int64()), ("doc", pa.int64()), ("begin", pa.int64())])
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,60 +140,71 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "repeats")
-    order = F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order")
-    key = text_key(F.col("doc_id"), F.col("text")).alias("key")
-    texts = documents.select(order, key, "text")
+    # Both joins below need these rows by ``doc``, so they are shuffled only once.  Two
+    # documents with the same hash would only share their lists of anchors to look at.
+    keyed = documents.select(
+        F.struct(*documents.columns).alias("row"),
+        F.coalesce("doc_id", F.lit(2**63 - 1)).alias("order"),
+        text_key(F.col("doc_id"), F.col("text")).alias("key")).withColumn(
+        "doc", F.xxhash64("order", "key"))
 
     def list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [np.unique(anchors(split_words(text), window)[0], return_counts=True)
                      for text in batch["text"]]
-            sizes = [len(one) for one, _ in found]
-            yield pd.DataFrame({"order": np.repeat(batch["order"].to_numpy(), sizes),
-                                "key": np.repeat(batch["key"].to_numpy(), sizes),
-                                "anchor": np.concatenate([one for one, _ in found]),
-                                "n": np.concatenate([times for _, times in found])})
-
-    texts.mapInPandas(list_anchors, "order bigint, key bigint, anchor bigint, n bigint"
-                      ).write.parquet(f"{folder}/anchors")
+            yield pd.DataFrame({
+                "doc": np.repeat(batch["doc"].to_numpy(), [len(one) for one, _ in found]),
+                "anchor": np.concatenate([one for one, _ in found]),
+                "n": np.concatenate([times for _, times in found])})
+
+    keyed.select("doc", "row.text").mapInPandas(
+        list_anchors, "doc bigint, anchor bigint, n bigint").write.parquet(f"{folder}/anchors")
     held = spark.read.parquet(f"{folder}/anchors")
-    times = held.groupBy("anchor").agg(F.sum("n").alias("n"))
-    repeated = held.drop("n").join(times.where("n > 1"), "anchor").groupBy("order", "key").agg(
+    times = held.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    held.select("doc", "anchor").join(times, "anchor").groupBy("doc").agg(
         F.collect_list("anchor").alias("anchors"),
-        F.collect_list(F.when(F.col("n") > FREQUENT, F.col("anchor"))).alias("frequent"))
-    repeated.write.parquet(f"{folder}/repeated")
+        F.collect_list(F.when(F.col("n") > FREQUENT, F.col("anchor"))).alias("frequent")
+    ).write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")
 
-    first = _first_windows_by_document(texts.join(repeated, ["order", "key"]), window)
-    marked = documents.select(F.struct(*documents.columns).alias("row"), order, key).join(
-        repeated.select("order", "key", "anchors"), ["order", "key"], "left").join(
-        first, ["order", "key"], "left")
-    found = _cut(F.col("row.text"), F.col("anchors"), F.col("first"), window)
-    kept = marked.select("row", found.alias("found"))
+    first = _first_windows(keyed.join(repeated, "doc"), window)
+    marked = keyed.join(repeated.select("doc", "anchors"), "doc", "left").join(first, "doc", "left")
+    own = F.filter("first", lambda run: (run["order"] == F.col("order"))
+                   & (run["key"] == F.col("key")))
+    kept = marked.select("row", _cut(F.col("row.text"), F.col("anchors"), own, window)
+                         .alias("found"))
     columns = [F.when(F.col("found.n_removed") > 0, F.col("found.text")).otherwise(
         F.col("row.text")).alias("text") if name == "text" else F.col("row")[name].alias(name)
         for name in documents.columns if name not in ("n_words", "n_removed")]
     return kept.select(*columns, "found.n_words", "found.n_removed")
 
 
-def _first_windows_by_document(texts: DataFrame, window: int) -> DataFrame:
-    """Windows of repeated anchors that start nowhere earlier: order, key, first (start, count)."""
-    def cut_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _first_windows(documents: DataFrame, window: int) -> DataFrame:
+    """By ``doc``, runs of windows with a repeated anchor that start nowhere earlier."""
+    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for order, key, text, wanted, frequent in batch[
-                    ["order", "key", "text", "anchors", "frequent"]].itertuples(index=False):
+            earliest: dict[tuple[int, bytes], tuple] = {}
+            texts = batch.column("row").field("text").to_pylist()
+            columns = [batch.column(name).to_pylist() for name in ("order", "key", "doc")]
+            lists = [batch.column(name) for name in ("anchors", "frequent")]
+            for at, (text, *document) in enumerate(zip(texts, *columns)):
                 words = split_words(text)
                 hashes, starts, counts = anchors(words, window)
+                wanted, frequent = (column[at].values.to_numpy() for column in lists)
                 single = np.isin(hashes, frequent)
-                for at in np.flatnonzero(np.isin(hashes, wanted)):
-                    start, count = int(starts[at]), int(counts[at])
-                    step = 1 if single[at] else count
+                for chosen in np.flatnonzero(np.isin(hashes, wanted)):
+                    start, count = int(starts[chosen]), int(counts[chosen])
+                    step = 1 if single[chosen] else count
                     for begin in range(start, start + count, step):
                         passage = b" ".join(words[begin:begin + step + window - 1])
-                        meet = xxhash.xxh64_intdigest(passage) if single[at] else int(hashes[at])
-                        rows.append((np.int64(np.uint64(meet % 2**64)), passage, order, key, begin))
-            yield pd.DataFrame(rows, columns=["meet", "passage", "order", "key", "begin"])
+                        meet = _signed_hash(passage) if single[chosen] else int(hashes[chosen])
+                        place = (*document, begin)
+                        if place < earliest.get((meet, passage), (float("inf"),)):
+                            earliest[meet, passage] = place
+            rows = [(*group, *place) for group, place in earliest.items()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, field.type) for column, field in zip(
+                    list(zip(*rows)) or [[]] * len(PASSAGE), PASSAGE)], schema=PASSAGE)
 
     def find_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -201,20 +215,27 @@ def _first_windows_by_document(texts: DataFrame, window: int) -> DataFrame:
                 words = [bytes(one["passage"]).split() for one in passages]
                 for one, new in zip(passages, first_windows(words, window)):
                     place = one["place"]
-                    rows += [(place["order"], place["key"], place["begin"] + start, count)
-                             for start, count in _runs(new)]
-            yield pd.DataFrame(rows, columns=["order", "key", "start", "count"])
-
-    passages = texts.mapInPandas(cut_passages, "meet bigint, passage binary, order bigint, "
-                                               "key bigint, begin bigint")
-    earliest = passages.groupBy("meet", "passage").agg(
-        F.min(F.struct("order", "key", "begin")).alias("place"))
-    together = earliest.groupBy("meet").agg(
+                    rows += [(place["doc"], place["order"], place["key"], place["begin"] + start,
+                              count) for start, count in _runs(new)]
+            yield pd.DataFrame(rows, columns=["doc", "order", "key", "start", "count"])
+
+    # Equal passages of a batch are already one row, and the rows of a meeting place are
+    # dealt out once for both groupings.
+    passages = documents.mapInArrow(cut_passages, "meet bigint, passage binary, order bigint, "
+                                                  "key bigint, doc bigint, begin bigint")
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = passages.repartition(parts, "meet").groupBy("meet", "passage").agg(
+        F.min(F.struct("order", "key", "doc", "begin")).alias("place")).groupBy("meet").agg(
         F.collect_list(F.struct("passage", "place")).alias("passages"))
     new = together.select("passages").mapInPandas(
-        find_first, "order bigint, key bigint, start bigint, count bigint")
-    return new.groupBy("order", "key").agg(
-        F.collect_list(F.struct("start", "count")).alias("first"))
+        find_first, "doc bigint, order bigint, key bigint, start bigint, count bigint")
+    return new.groupBy("doc").agg(
+        F.collect_list(F.struct("order", "key", "start", "count")).alias("first"))
+
+
+def _signed_hash(data: bytes) -> int:
+    value = xxhash.xxh64_intdigest(data)
+    return value - 2**64 if value >= 2**63 else value
 
 
 def _cut(text: Column, repeated: Column, first: Column, window: int) -> Column:
