@@ -16,6 +16,7 @@ document, so passages are first sorted by anchors:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,7 @@ ANCHOR = 5
 FREQUENT = 1000
 PASSAGE = pa.schema([("meet", pa.int64()), ("passage", pa.binary()), ("order", pa.int64()),
                      ("key", pa.int64()), ("doc", pa.int64()), ("begin", pa.int64())])
+FIRST = pa.schema([(name, pa.int64()) for name in ("doc", "order", "key", "start", "count")])
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,15 +50,25 @@ def anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np
     if len(words) < window:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     size = min(ANCHOR, window)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for offset in range(size):
         runs = (runs ^ (runs >> np.uint64(29))) * _FACTOR + hashes[offset:offset + len(runs)]
     runs = (runs ^ (runs >> np.uint64(32))) * _FACTOR
-    choices = np.lib.stride_tricks.sliding_window_view(runs, window - size + 1)
-    places = choices.argmin(axis=1) + np.arange(len(choices))
-    chosen, first, count = np.unique(places, return_index=True, return_counts=True)
-    return runs[chosen].view(np.int64), first, count
+    places = _lowest(runs, window - size + 1)
+    first = np.flatnonzero(np.diff(places, prepend=-1))
+    return runs[places[first]].view(np.int64), first, np.diff(first, append=len(places))
+
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the first smallest value in every run of ``width`` values."""
+    places, reach = np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        left, right = places[:-step], places[step:]
+        places = np.where(values[left] <= values[right], left, right)
+        reach += step
+    return places
 
 
 class SuffixAutomaton:
@@ -202,22 +214,27 @@ def _first_windows(documents: DataFrame, window: int) -> DataFrame:
                         if place < earliest.get((meet, passage), (float("inf"),)):
                             earliest[meet, passage] = place
             rows = [(*group, *place) for group, place in earliest.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, field.type) for column, field in zip(
-                    list(zip(*rows)) or [[]] * len(PASSAGE), PASSAGE)], schema=PASSAGE)
+            yield _record_batch(rows, PASSAGE)
 
-    def find_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            groups = batch.column("passages")
+            texts = groups.flatten().field("passage").to_pylist()
+            places = groups.flatten().field("place").flatten()
+            places = list(zip(*(part.to_pylist() for part in places)))
+            ends = np.cumsum(groups.value_lengths().to_numpy())
             rows = []
-            for passages in batch["passages"]:
-                passages = sorted(passages, key=lambda one: [
-                    one["place"][part] for part in ("order", "key", "begin")])
-                words = [bytes(one["passage"]).split() for one in passages]
-                for one, new in zip(passages, first_windows(words, window)):
-                    place = one["place"]
-                    rows += [(place["doc"], place["order"], place["key"], place["begin"] + start,
-                              count) for start, count in _runs(new)]
-            yield pd.DataFrame(rows, columns=["doc", "order", "key", "start", "count"])
+            for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist()):
+                if end - begin == 1:
+                    order, key, doc, at = places[begin]
+                    rows.append((doc, order, key, at, texts[begin].count(b" ") + 2 - window))
+                    continue
+                sequence = sorted(range(begin, end), key=places.__getitem__)
+                words = [texts[number].split() for number in sequence]
+                for number, new in zip(sequence, first_windows(words, window)):
+                    order, key, doc, at = places[number]
+                    rows += [(doc, order, key, at + start, count) for start, count in _runs(new)]
+            yield _record_batch(rows, FIRST)
 
     # Equal passages of a batch are already one row, and the rows of a meeting place are
     # dealt out once for both groupings.
@@ -227,12 +244,18 @@ def _first_windows(documents: DataFrame, window: int) -> DataFrame:
     together = passages.repartition(parts, "meet").groupBy("meet", "passage").agg(
         F.min(F.struct("order", "key", "doc", "begin")).alias("place")).groupBy("meet").agg(
         F.collect_list(F.struct("passage", "place")).alias("passages"))
-    new = together.select("passages").mapInPandas(
+    new = together.select("passages").mapInArrow(
         find_first, "doc bigint, order bigint, key bigint, start bigint, count bigint")
     return new.groupBy("doc").agg(
         F.collect_list(F.struct("order", "key", "start", "count")).alias("first"))
 
 
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, field.type) for column, field in zip(columns, schema)], schema=schema)
+
+
 def _signed_hash(data: bytes) -> int:
     value = xxhash.xxh64_intdigest(data)
     return value - 2**64 if value >= 2**63 else value
