@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
-# Text that is a plain unsigned decimal: digits with at most one point and at
-# least one digit (12, 12., .5 and 1.5 pass; signs, spaces, exponents fail).
-UNSIGNED_DECIMAL = r"^([0-9]+\.?[0-9]*|[0-9]*\.?[0-9]+)$"
+# ASCII digits with at most one point among them, over the whole text.
+DIGITS_AND_POINT = r"\A[0-9]*[.]?[0-9]*\z"
 
 
 def _is_fractional(data_type: DataType) -> bool:
@@ -40,12 +39,13 @@ def truncate_to(column: str | Column, target: str) -> Column:
 def unsigned_decimal_failure(column: str | Column, data_type: DataType) -> Column:
     """True for a non-missing value that is not an unsigned decimal number.
 
-    Text is tested as written; numbers by value, failing when negative or
-    infinite.  Missing values give null.
+    Text needs at least one digit and at most one point, and nothing else: 12,
+    12., .5 and 1.5 pass; signs, spaces and line breaks fail.  Numbers are tested by
+    value and fail when negative or infinite.  Missing values give null.
     """
     c = F.col(column) if isinstance(column, str) else column
     if isinstance(data_type, StringType):
-        return F.when(c.isNotNull(), ~c.rlike(UNSIGNED_DECIMAL))
+        return F.when(c.isNotNull(), ~(c.rlike(DIGITS_AND_POINT) & c.rlike("[0-9]")))
     if _is_fractional(data_type):
         return F.when(c.isNotNull() & ~F.isnan(c),
                       (c < 0) | (c == float("inf")))

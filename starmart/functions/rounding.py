@@ -10,12 +10,19 @@ def rounded_mean(column: str | Column, input_scale: int = 8, places: int = 2) ->
     """Mean of the values read as decimals, rounded half away from zero.
 
     Each double is taken at ``input_scale`` decimal places (its written value
-    for short decimals), summed exactly, divided with ample scale and rounded
-    to ``places``.  The result is a double; null when no value is present.
+    for short decimals).  The exact sum and the count are divided with a
+    remainder, so the mean is rounded once, however many values there are.
+    The result is a double; null when no value is present.
     """
     c = F.col(column) if isinstance(column, str) else column
-    exact = c.cast(f"decimal(30,{input_scale})")
-    return F.round(F.avg(exact), places).cast("double")
+    total = F.sum(c.cast(f"decimal(28,{input_scale})"))
+    units = (F.abs(total) * F.lit(10 ** input_scale)).cast("decimal(38,0)")
+    count = F.count(c).cast("decimal(18,0)")
+    step = 10 ** (input_scale - places)
+    doubled = (units * 2 + count * step).cast("decimal(38,0)")
+    divisor = (count * 2 * step).cast("decimal(38,0)")
+    whole = (doubled - doubled % divisor) / divisor
+    return F.signum(total.cast("double")) * whole.cast("double") / float(10 ** places)
 
 
 def rounded_mean_sql(column: str, input_scale: int = 8, places: int = 2) -> str:

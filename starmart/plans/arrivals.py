@@ -158,8 +158,9 @@ def arrivals_cube(current: DataFrame) -> DataFrame:
     """
     month = F.date_format(_arrival_date(), "yyyy-MM").alias("arrival_month")
     framed = current.select(month, "i94visa", "i94mode")
-    cubed = framed.cube("arrival_month", "i94visa", "i94mode").agg(
-        F.grouping_id().cast("int").alias("level"), _count())
+    counts = framed.groupBy("arrival_month", "i94visa", "i94mode").agg(_count())
+    cubed = counts.cube("arrival_month", "i94visa", "i94mode").agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("arrivals").alias("arrivals"))
     return cubed.select("level", "arrival_month", "i94visa", "i94mode", "arrivals")
 
 

@@ -101,15 +101,14 @@ def temperature_gap_fill(raw: DataFrame) -> DataFrame:
     index = F.year("dt") * 12 + F.month("dt")
     series = series.withColumn("__i", index) \
         .withColumn("__seen_i", F.when(F.col("observed").isNotNull(), F.col("__i")))
-    city = Window.partitionBy(*CITY).orderBy("__i")
-    before = city.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = city.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    city = Window.partitionBy(*CITY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before, after = city.orderBy("__i"), city.orderBy(F.desc("__i"))
     framed = series.select(
         *CITY, "dt", "observed", "__i",
         F.last("observed", ignorenulls=True).over(before).alias("__p"),
         F.last("__seen_i", ignorenulls=True).over(before).alias("__pi"),
-        F.first("observed", ignorenulls=True).over(after).alias("__n"),
-        F.first("__seen_i", ignorenulls=True).over(after).alias("__ni"))
+        F.last("observed", ignorenulls=True).over(after).alias("__n"),
+        F.last("__seen_i", ignorenulls=True).over(after).alias("__ni"))
     between = F.col("__p").isNotNull() & F.col("__n").isNotNull()
     filled = F.col("__p") + (F.col("__n") - F.col("__p")) * \
         (F.col("__i") - F.col("__pi")) / (F.col("__ni") - F.col("__pi"))

@@ -141,34 +141,40 @@ def city_climate_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame
                                                              "city_temperatures")))
 
 
-def monthly_arrivals_forecast(current: DataFrame, history: int = 6) -> DataFrame:
-    """Next month's arrivals per port from a least-squares trend over recent months.
+def monthly_arrivals_forecast(current: DataFrame) -> DataFrame:
+    """Arrivals per port in the month after the latest one, from a least-squares trend.
 
-    Monthly counts per port are aggregated first; the trend is fitted on the
-    last ``history`` months of each port with SQL regression aggregates.
-    Ports with a single month forecast that month's count.  Forecasts are
-    never negative.
+    All ports get the same month.  The trend covers every month from a port's
+    first arrival to the latest month of the table; a month without arrivals
+    counts as zero.  A port seen in one month only is forecast that month's count.
+    Forecasts are never negative.
     """
     arrival = sas_date(F.col("arrdate"))
     month_index = F.year(arrival) * 12 + F.month(arrival) - 1
     counts = (current.where(F.col("i94port").isNotNull() & F.col("arrdate").isNotNull())
               .groupBy("i94port", month_index.alias("t"))
               .agg(F.count(F.lit(1)).cast("double").alias("n")))
-    latest = Window.partitionBy("i94port").orderBy(F.desc("t"))
-    recent = counts.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") <= history)
-    fit = recent.groupBy("i94port").agg(
-        F.max("t").alias("__last"), F.count(F.lit(1)).alias("history_months"),
-        F.expr("regr_slope(n, t)").alias("__slope"),
-        F.expr("regr_intercept(n, t)").alias("__intercept"),
-        F.max_by("n", "t").alias("last_arrivals"))
-    target = F.col("__last") + 1
-    trend = F.col("__intercept") + F.col("__slope") * target
-    forecast = F.greatest(F.lit(0.0), F.coalesce(trend, F.col("last_arrivals")))
+    latest = counts.agg(F.max("t").alias("last"))
+    # Months are counted from 0 at the port's first one; empty months add nothing to the sums.
+    ports = counts.groupBy("i94port").agg(
+        F.min("t").alias("first"), F.sum("n").alias("total"), F.sum(F.col("n") * F.col("t"))
+        .alias("moment"), F.max("t").alias("seen"), F.max_by("n", "t").alias("newest"))
+    port = ports.crossJoin(F.broadcast(latest)).withColumn(
+        "months", F.col("last") - F.col("first") + 1)
+    months = F.col("months")
+    centre = (months - 1) / 2
+    spread = months * (months * months - 1) / 12
+    slope = (F.col("moment") - (F.col("first") + centre) * F.col("total")) / F.nullif(
+        spread, F.lit(0.0))
+    trend = F.col("total") / months + F.coalesce(slope, F.lit(0.0)) * (months - centre)
+    target = F.col("last") + 1
     month = F.make_date((target / 12).cast("int"), (target % 12 + 1).cast("int"), F.lit(1))
-    return fit.select("i94port", F.date_format(month, "yyyy-MM").alias("forecast_month"),
-                      F.col("history_months").cast("int"),
-                      F.col("last_arrivals").cast("bigint"),
-                      F.round(forecast, 1).alias("forecast_arrivals"))
+    return port.select(
+        "i94port", F.date_format(month, "yyyy-MM").alias("forecast_month"),
+        months.cast("int").alias("history_months"),
+        F.when(F.col("seen") == F.col("last"), F.col("newest")).otherwise(0).cast("bigint")
+        .alias("last_arrivals"),
+        F.round(F.greatest(trend, F.lit(0.0)), 1).alias("forecast_arrivals"))
 
 
 def monthly_arrivals_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:

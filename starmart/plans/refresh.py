@@ -3,8 +3,8 @@
 Both are built to be rerun safely.  The current table is stored by cicid
 range, and a merge rewrites only the ranges its rows fall in.  The monthly
 refresh appends only unseen dimension
-members (their hashed ids never change) and replaces exactly one fact
-partition through dynamic partition overwrite.
+members (their hashed ids never change) and replaces exactly the folder of one
+fact month.
 """
 
 from __future__ import annotations
@@ -43,27 +43,39 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, root: str,
     """Merge staged ``batch`` rows into the current table stored below ``root``.
 
     The table is partitioned by cicid range.  Only the ranges holding a cicid
-    of the batch are read, merged and replaced (dynamic partition
-    overwrite); the others are not touched.  The merged ranges go through a
-    scratch copy first, since Spark cannot overwrite a path it reads.  A
-    merge that stops part-way is repaired by running it again: the
-    newest-version choice is idempotent and order-free.
+    of the batch are read, merged and replaced; the others are not touched.
+    Merged ranges are first stored in full as ``current_merge``, and a row in
+    ``current_pending`` says that they are to replace the old ones.  A merge that
+    stops while replacing is finished from there before the next one starts, so
+    running it again loses nothing.
     """
+    _finish_merge(spark, root)
     bucket = F.floor(F.col("cicid") / range_width).cast("bigint")
     rows = batch.where(F.col("cicid").isNotNull())
-    current_path = table_path(root, "current")
-    scratch = table_path(root, "current_merge")
     stored = _stored_or_none(spark, root, "current")
     if stored is None:
         merged = merge_month(None, rows)
     else:
         touched = rows.select(bucket.alias("cicid_range")).distinct()
         affected = stored.join(touched, "cicid_range", "left_semi").drop("cicid_range")
-        merged = merge_month(affected, rows)
-    (merged.withColumn("cicid_range", bucket).write.mode("overwrite")
-     .partitionBy("cicid_range").parquet(scratch))
-    (spark.read.parquet(scratch).write.mode("overwrite").partitionBy("cicid_range")
-     .option("partitionOverwriteMode", "dynamic").parquet(current_path))
+        merged = merge_month(affected.select(*rows.columns), rows)
+    # One task per range writes one file.
+    write_table(merged.withColumn("cicid_range", bucket).repartition("cicid_range"), root,
+                "current_merge", partition_by=("cicid_range",))
+    write_table(spark.range(1), root, "current_pending")
+    _finish_merge(spark, root)
+
+
+def _finish_merge(spark: SparkSession, root: str) -> None:
+    """Replace the ranges of a merge that is stored but not yet in the current table."""
+    pending = _stored_or_none(spark, root, "current_pending")
+    if pending is None or pending.isEmpty():
+        return
+    merged = read_table(spark, root, "current_merge")
+    if not merged.isEmpty():
+        write_table(merged.repartition("cicid_range"), root, "current",
+                    partition_by=("cicid_range",), replace_partitions=True)
+    write_table(spark.range(0), root, "current_pending")
 
 
 def read_current(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
@@ -72,31 +84,33 @@ def read_current(spark: SparkSession, root: str, columns: list[str]) -> DataFram
 
 
 def upsert_months(spark: SparkSession, staged: DataFrame, root: str,
-                  months: list[int]) -> DataFrame:
+                  months: list[int | None]) -> DataFrame:
     """Merge ``staged`` into the current table one extract month at a time."""
     for month in months:
-        merge_into_current(spark, staged.where(F.col("i94mon") == month), root)
+        merge_into_current(spark, staged.where(F.col("i94mon").eqNullSafe(month)), root)
     return read_current(spark, root, staged.columns)
 
 
-def extract_months(staged: DataFrame) -> list[int]:
-    """The distinct extract months present, ascending (a handful of values)."""
-    return sorted(r[0] for r in staged.select("i94mon").where(F.col("i94mon").isNotNull())
-                  .distinct().collect())
+def extract_months(staged: DataFrame) -> list[int | None]:
+    """The distinct extract months present, ascending, null first (a handful of values)."""
+    return [row[0] for row in staged.select("i94mon").distinct().orderBy("i94mon").collect()]
 
 
 def arrivals_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every extract month of the raw arrivals into a stored current table."""
     root = run_dir(spark, "upsert")
-    write_table(stage_arrivals(read_raw(spark, source_dir, "arrivals")), root, "staged_arrivals")
-    staged = read_table(spark, root, "staged_arrivals")
-    return upsert_months(spark, staged, root, extract_months(staged))
+    staged = stage_arrivals(read_raw(spark, source_dir, "arrivals"))
+    write_table(staged, root, "staged_arrivals", partition_by=("i94mon",))
+    stored = read_table(spark, root, "staged_arrivals").select(*staged.columns)
+    return upsert_months(spark, stored, root, extract_months(stored))
 
 
 def _stored_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     try:
         return read_table(spark, root, name)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -141,8 +155,8 @@ def refresh_month(spark: SparkSession, source_dir: str, root: str, month: int) -
          ("airport", "country_temperature_mapping", "migrant", "status", "visa", "state", "time")}
     fact = fact_immigration(staged, t["airport"], t["country_temperature_mapping"],
                             t["migrant"], t["status"], t["visa"], t["state"], t["time"])
-    write_table(fact.withColumn("i94mon", F.lit(month)), root, "immigration",
-                partition_by=("i94mon",), replace_partitions=True)
+    # The month's own folder, so a month that has become empty loses its old rows.
+    write_table(fact, root, f"immigration/i94mon={month}")
 
 
 def _rebuild_reference_dimensions(spark: SparkSession, source_dir: str, root: str) -> None:

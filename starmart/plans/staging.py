@@ -61,7 +61,9 @@ def parse_day(text: str) -> F.Column:
 def stage_temperatures(raw: DataFrame, first_day: str = TEMPERATURE_FIRST_DAY,
                        last_day: str = TEMPERATURE_LAST_DAY) -> DataFrame:
     """Staged readings of ``first_day`` to ``last_day``, exact repeats removed."""
-    typed = conform(raw.withColumn("dt", parse_day("dt")), STAGED_TEMPERATURE_SCHEMA)
+    # The same range on the text, so the scan can skip what lies outside it.
+    near = raw.where(F.col("dt").between(first_day, last_day))
+    typed = conform(near.withColumn("dt", parse_day("dt")), STAGED_TEMPERATURE_SCHEMA)
     kept = typed.where(F.col("dt").between(F.lit(first_day).cast("date"),
                                            F.lit(last_day).cast("date")))
     return dedup_rows(drop_empty_rows(kept))

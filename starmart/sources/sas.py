@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from starmart.session import table_path
 from starmart.sources.raw import RAW_SCHEMAS
 
 FORMAT_NAME = "sas_extract"
@@ -133,3 +134,37 @@ def read_sas_extracts(spark: SparkSession, location: str, pattern: str = "*",
     if sas_format:
         reader = reader.option("sasFormat", sas_format)
     return reader.load()
+
+
+def decode_extracts(extracts: DataFrame, schema: str = RAW_SCHEMAS["arrivals"]) -> DataFrame:
+    """The records of sas7bdat files kept in a table, in the raw arrivals schema.
+
+    ``extracts`` has one row per file, with its bytes in ``content``.  Columns are
+    matched by name in any case and order; missing ones are null and further
+    ones are left out.  Text is decoded as the header of its file states and
+    keeps leading blanks; blank text is null.
+    """
+    declared = StructType.fromDDL(schema)
+
+    def decode(batches):
+        import io
+
+        import pandas as pd
+        import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
+        arrow_schema = to_arrow_schema(declared)
+        for batch in batches:
+            for content in batch.column("content"):
+                for chunk in pd.read_sas(io.BytesIO(content.as_py()), format="sas7bdat",
+                                         encoding="infer", chunksize=100_000):
+                    yield pa.RecordBatch.from_pandas(_conform_chunk(chunk, declared),
+                                                     schema=arrow_schema, preserve_index=False)
+
+    files = extracts.where("content IS NOT NULL").select("file_name", "content")
+    parts = int(extracts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(parts, "file_name").select("content").mapInArrow(decode, schema)
+
+
+def sas_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every record of the stored SAS extract files."""
+    return decode_extracts(spark.read.parquet(table_path(source_dir, "sas_extracts.parquet")))

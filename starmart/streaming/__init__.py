@@ -1,11 +1,9 @@
 """Structured Streaming ingest of arrival extracts as they land."""
 
 from starmart.streaming.ingest import (
-    current_from_changes,
     stream_arrivals_ingest,
     stream_current_arrivals,
     stream_port_daily_counts,
 )
 
-__all__ = ["current_from_changes", "stream_arrivals_ingest", "stream_current_arrivals",
-           "stream_port_daily_counts"]
+__all__ = ["stream_arrivals_ingest", "stream_current_arrivals", "stream_port_daily_counts"]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import sas_date
 from starmart.operators.cleaning import conform, drop_empty_rows
+from starmart.plans.refresh import merge_into_current, read_current
 from starmart.plans.staging import STAGED_ARRIVALS_SCHEMA, current_arrivals
 from starmart.session import run_dir, table_path
 from starmart.sources.raw import raw_schema
@@ -103,27 +104,18 @@ def stream_current_arrivals(spark: SparkSession, landing: str, root: str,
                             files_per_batch: int = 1) -> DataFrame:
     """Maintain the newest version of each arrival as extract rows stream in.
 
-    Each batch stores its newest row per cicid in the change log
-    ``root/current_changes`` under its batch id (a replay overwrites that
-    partition).  Because the newest-version choice is a maximum, reducing the
-    log gives the same table whatever order versions arrived in; an older
-    version arriving late changes nothing.  Returns the current table.
+    Each batch is merged into the table ``root/current``, which holds one row per
+    cicid.  The newest-version choice is a maximum, so an older version
+    arriving late changes nothing, and a batch that is replayed after a stop
+    gives the same table.  Returns the current table.
     """
     rows = staged_stream(spark, landing, files_per_batch)
-    log = table_path(root, "current_changes")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        newest = current_arrivals(batch).withColumn("batch_id", F.lit(batch_id))
-        (newest.write.mode("overwrite").partitionBy("batch_id")
-         .option("partitionOverwriteMode", "dynamic").parquet(log))
+        merge_into_current(spark, batch, root)
 
     _run(rows.writeStream.foreachBatch(store), table_path(root, "_checkpoint/current"))
-    return current_from_changes(spark, log)
-
-
-def current_from_changes(spark: SparkSession, log: str) -> DataFrame:
-    """The current arrivals: the change log reduced to the newest row per cicid."""
-    return current_arrivals(spark.read.parquet(log).drop("batch_id"))
+    return read_current(spark, root, rows.columns)
 
 
 def _landing(source_dir: str) -> str:

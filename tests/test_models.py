@@ -61,6 +61,18 @@ def test_forecast_follows_a_linear_trend(spark):
     assert out["forecast_arrivals"] == 40.0 and out["last_arrivals"] == 30
 
 
+def test_forecast_counts_empty_months_and_has_one_target(spark):
+    base = 20454  # 2016-01-01 as a day number
+    counts = {("GAP", 0): 6, ("GAP", 3): 6, ("OLD", 0): 9, ("NEW", 3): 4}
+    rows = [(i, port, base + 31 * month) for (port, month), n in counts.items() for i in range(n)]
+    current = spark.createDataFrame(rows, "cicid bigint, i94port string, arrdate int")
+    found = {row.i94port: row for row in models.monthly_arrivals_forecast(current).collect()}
+    assert {row.forecast_month for row in found.values()} == {"2016-05"}
+    # Least squares over 6, 0, 0, 6 is flat; over 9, 0, 0, 0 it falls below zero.
+    assert (found["GAP"].forecast_arrivals, found["OLD"].forecast_arrivals) == (3.0, 0.0)
+    assert (found["NEW"].forecast_arrivals, found["OLD"].last_arrivals) == (4.0, 0)
+
+
 def test_clusters_with_a_single_city(spark):
     rows = [(f"2012-{m:02d}-01", float(m), 0.1, "Solo", "K", "1N", "1E") for m in range(1, 13)]
     raw = spark.createDataFrame(rows, "dt string, average_temperature double, "

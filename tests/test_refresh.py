@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from starmart.plans import refresh
 from starmart.plans.staging import CURRENT_ARRIVALS_TABLE_SQL, current_arrivals, stage_arrivals
 from starmart.plans.star import FACT_TABLE_SQL
 from starmart.session import run_dir
 from starmart.sources.raw import read_raw
+from starmart.sources.tables import read_table, write_table
 from tests.support import assert_matches_sql, normalized
 
 
@@ -62,3 +65,43 @@ def test_merge_rewrites_only_touched_ranges(spark):
     got = sorted(tuple(r) for r in refresh.read_current(spark, root, first.columns).collect())
     assert got == [(5, 2, "20160301", 20500), (7, 2, "20160201", None),
                    (2_000_005, 1, "20160101", None)]
+
+
+def test_a_merge_stopped_while_replacing_loses_nothing(spark, monkeypatch):
+    columns = "cicid bigint, i94mon int, dtadfile string, depdate int"
+    root = run_dir(spark, "test-stop")
+    refresh.merge_into_current(spark, spark.createDataFrame(
+        [(5, 1, "20160101", None), (6, None, "20160101", None)], columns), root)
+    later = spark.createDataFrame([(5, 2, "20160301", 20500)], columns)
+
+    def stop(df, folder, name, **options):
+        if name == "current":
+            # As if the old range were gone and the new one not yet there.
+            df.limit(0).write.mode("overwrite").parquet(f"{folder}/current/cicid_range=0")
+            raise InterruptedError
+        return write_table(df, folder, name, **options)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(refresh, "write_table", stop)
+        with pytest.raises(InterruptedError):
+            refresh.merge_into_current(spark, later, root)
+    refresh.merge_into_current(spark, later, root)
+    got = sorted(tuple(row) for row in refresh.read_current(spark, root, later.columns).collect())
+    assert got == [(5, 2, "20160301", 20500), (6, None, "20160101", None)]
+
+
+def test_a_month_that_becomes_empty_loses_its_facts(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001")
+    for name in os.listdir(source):
+        os.symlink(os.path.join(source, name), tmp_path / name)
+    root = run_dir(spark, "test-empty-month")
+    for month in (1, 2):
+        refresh.refresh_month(spark, source, root, month)
+    facts = read_table(spark, root, "immigration")
+    january = facts.where("i94mon = 1").count()
+    assert facts.where("i94mon = 2").count() > 0
+    os.remove(tmp_path / "arrivals.parquet")
+    read_raw(spark, source, "arrivals").where("i94mon = 1").write.parquet(
+        str(tmp_path / "arrivals.parquet"))
+    refresh.refresh_month(spark, str(tmp_path), root, 2)
+    assert refresh.stored_fact(spark, root).count() == january

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from starmart.plans.staging import STAGED_AIRPORT_SCHEMA, stage_airports
 from starmart.session import run_dir
 from starmart.sources.csv import read_csv, read_semicolon_csv
-from starmart.sources.raw import read_raw
+from starmart.sources.raw import raw_schema, read_raw
+from starmart.sources.sas import sas_ingest_job
 from starmart.sources.tables import read_table, write_table
 from tests.support import normalized
 
@@ -36,7 +39,7 @@ def test_airports_round_trip_through_csv(spark, data_dir):
     source = os.path.join(data_dir, "odd")
     staged = stage_airports(read_raw(spark, source, "airport_codes"))
     root = run_dir(spark, "test-csv3")
-    staged.write.option("header", True).option("nullValue", "").csv(f"{root}/airports")
+    staged.write.option("header", True).option("escape", '"').option("nullValue", "").csv(f"{root}/airports")
     back = stage_airports(read_csv(spark, f"{root}/airports", STAGED_AIRPORT_SCHEMA))
     # Empty text cannot survive a CSV round trip; compare rows without it.
     kept = staged.where(" AND ".join(f"({c} IS NULL OR {c} <> '')" for c, t in
@@ -78,3 +81,24 @@ def test_sas_extracts_read_one_task_per_file(spark):
     assert got == [(1, "NYC", 20454.0, "STU", None), (2, "LOS", None, None, None),
                    (3, "SFR", 20486.0, "A long occupation text", None),
                    (4, None, -1.5, None, None)]
+
+
+def test_csv_fields_may_hold_quotes_separators_and_line_breaks(spark):
+    root = run_dir(spark, "test-csv4")
+    os.makedirs(root, exist_ok=True)
+    with open(f"{root}/a.csv", "w") as out:
+        out.write('Name,iso country,ident\n"Old ""Red"" Field, North",US,X1\n"Two\nlines",NA,X2\n')
+    schema = "ident string, name string, iso_country string"
+    df = read_csv(spark, f"{root}/a.csv", schema, multi_line=True)
+    assert sorted(map(tuple, df.collect())) == [("X1", 'Old "Red" Field, North', "US"),
+                                                ("X2", "Two\nlines", "NA")]
+    with pytest.raises(ValueError, match="elevation_ft"):
+        read_csv(spark, f"{root}/a.csv", schema + ", elevation_ft double")
+
+
+def test_stored_sas_files_give_the_arrivals_schema(spark, data_dir):
+    df = sas_ingest_job(spark, os.path.join(data_dir, "sf0.001"))
+    assert df.columns == raw_schema("arrivals").names
+    found = df.selectExpr("count(*)", "count(cicid)", "count(distinct i94mon)",
+                          "count_if(i94port <> rtrim(i94port))").first()
+    assert found[0] >= found[1] > 0 and found[2] == 12 and found[3] == 0
