@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -32,7 +34,10 @@ SECOND_PERSON = frozenset(
 _DISGUISE = str.maketrans("0134578@$", "oieastbas", "*.-_'")
 _DISGUISED = re.compile(r"[^\W\d_]+(?:[\d@$*._-]+[^\W\d_]+)+")
 _WORD = re.compile(r"[^\s,;:!?|\"()]+")
+# How many words may lie between a lexicon word and a second person.
 NEAR = 5
+# Words that a task remembers.
+CACHED_WORDS = 300_000
 FEATURES = ("hits", "density", "stems", "stem_density", "near_person", "capitals", "marks",
             "disguised", "disguised_hits", "words")
 
@@ -55,29 +60,47 @@ def learn_lexicon(rows: pd.DataFrame) -> frozenset[str]:
     return frozenset(term for term, count in bad.items() if count >= ratio * good[term])
 
 
-def text_features(text: str | None, lexicon: frozenset[str]) -> tuple[float, ...]:
-    """The numbers named in FEATURES; all zero for a null or empty text."""
-    text = text or ""
-    words = [word.rstrip(".") for word in _WORD.findall(text.lower())]
-    hits = [at for at, word in enumerate(words) if word in lexicon]
-    stems = sum(any(word[:size] + "*" in lexicon for size in STEMS if len(word) > size)
-                for word in words)
-    near = sum(not SECOND_PERSON.isdisjoint(words[max(at - NEAR, 0):at + NEAR + 1]) for at in hits)
-    disguised = _DISGUISED.findall(text)
-    plain = sum(word.lower().translate(_DISGUISE) in lexicon for word in disguised)
-    size, count = max(len(text), 1), max(len(words), 1)
-    return (float(len(hits)), len(hits) / count, float(stems), stems / count, float(near),
-            sum(map(str.isupper, text)) / size, (text.count("!") + text.count("?")) / size,
-            len(disguised) / count, float(plain), float(len(words)))
+class FeatureReader:
+    """Measures texts, remembering for each word whether the lexicon has it or its stem."""
+
+    def __init__(self, lexicon: frozenset[str]):
+        self.lexicon, self.known = lexicon, {}
+
+    def _look_up(self, word: str) -> tuple[bool, bool]:
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        found = self.known[word] = (word.rstrip(".") in self.lexicon, any(
+            word[:size] + "*" in self.lexicon for size in STEMS if len(word.rstrip(".")) > size))
+        return found
+
+    def __call__(self, text: str | None) -> tuple[float, ...]:
+        """The numbers named in FEATURES; all zero for a null or empty text."""
+        text = text or ""
+        words = _WORD.findall(text.lower())
+        known = self.known
+        flags = [known.get(word) or self._look_up(word) for word in words]
+        hits = [at for at, (whole, _) in enumerate(flags) if whole]
+        stems = sum(stem for _, stem in flags)
+        near = sum(not SECOND_PERSON.isdisjoint(words[max(at - NEAR, 0):at + NEAR + 1])
+                   for at in hits)
+        disguised = _DISGUISED.findall(text)
+        plain = sum(word.lower().translate(_DISGUISE) in self.lexicon for word in disguised)
+        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+        capitals = int(((data >= 65) & (data <= 90)).sum())
+        size, count = max(len(text), 1), max(len(words), 1)
+        return (float(len(hits)), len(hits) / count, float(stems), stems / count, float(near),
+                capitals / size, (text.count("!") + text.count("?")) / size,
+                len(disguised) / count, float(plain), float(len(words)))
 
 
 def _with_features(rows: DataFrame, text: Column, lexicon: frozenset[str]) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(lexicon)
 
     @F.pandas_udf(", ".join(f"{name} double" for name in FEATURES))
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([text_features(content, shared.value) for content in texts],
-                            columns=list(FEATURES))
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        read = FeatureReader(shared.value)
+        for texts in batches:
+            yield pd.DataFrame([read(content) for content in texts], columns=list(FEATURES))
 
     measured = rows.withColumn("__f", measure.asNondeterministic()(text))
     flat = measured.select("*", *[F.col("__f")[name].alias(f"__{name}") for name in FEATURES])
@@ -120,7 +143,7 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "
     third = rows.index % 3 == 0
     lexicon = learn_lexicon(rows)
     spark = labelled.sparkSession
-    measured = pd.DataFrame([text_features(content, lexicon) for content in rows["text"]],
+    measured = pd.DataFrame(list(map(FeatureReader(lexicon), rows["text"])),
                             columns=[f"__{name}" for name in FEATURES])
     measured["label"], measured["third"] = rows["label"], third
     sample = VectorAssembler(inputCols=[f"__{name}" for name in FEATURES],

@@ -159,7 +159,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, vec_id:
                              "taken": [taken.tobytes()],
                              "edges": [graph.edges.astype(np.int32).tobytes()]})
 
-    distinct.withColumn("shard", shard).groupBy("shard", F.size("vector")).applyInPandas(
+    # One task per shard, as building a graph costs far more than reading its vectors.
+    distinct.withColumn("shard", shard).repartition(shards, "shard").groupBy(
+        "shard", F.size("vector")).applyInPandas(
         build, "shard int, size int, vectors binary, ids binary, taken binary, edges binary"
     ).write.parquet(f"{folder}/graphs")
     graphs = spark.read.parquet(f"{folder}/graphs")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from starmart.llm.toxicity_model import FEATURES, text_features, train_toxicity_model
+from starmart.llm.toxicity_model import FEATURES, FeatureReader, train_toxicity_model
 
 INSULTS = ["zorgface", "blurgh", "snarfling"]
 
@@ -41,8 +41,8 @@ def test_labels_that_are_all_alike_give_their_share(spark):
 
 
 def test_features_see_disguised_words_and_second_persons():
-    lexicon = frozenset(["zorgface", "snar*"])
-    found = dict(zip(FEATURES, text_features("YOU z0rgf4ce! you zorgface snarfling", lexicon)))
+    read = FeatureReader(frozenset(["zorgface", "snar*"]))
+    found = dict(zip(FEATURES, read("YOU z0rgf4ce! you zorgface snarfling")))
     assert (found["hits"], found["stems"], found["near_person"]) == (1, 1, 1)
     assert found["disguised_hits"] == 1 and found["words"] == 5
-    assert set(text_features(None, lexicon)) == {0.0}
+    assert set(read(None)) == {0.0}
