@@ -100,7 +100,7 @@ def linked_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     value = prints.columns[0]
     # Each fingerprint gives many keys, so a few small partitions are dealt out first.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = prints.distinct().repartition(parts, value).select(F.explode(deletion_variants(F.col(value), distance))
+    keyed = prints.distinct().repartition(parts).select(F.explode(deletion_variants(F.col(value), distance))
                                      .alias("key"), F.col(value).alias("value"))
     buckets = keyed.groupBy("key").agg(F.collect_list("value").alias("members"))
     two_apart = F.bit_count(F.col("members")[0].bitwiseXOR(F.col("members")[1])) > distance
