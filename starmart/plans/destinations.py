@@ -96,6 +96,41 @@ def climate_by_destination_job(spark: SparkSession, source_dir: str) -> DataFram
                                   read_table(spark, root, "state"))
 
 
+def climate_state_affinity(fact: DataFrame, temperature: DataFrame) -> DataFrame:
+    """How much more often than by chance travellers from a climate choose a state.
+
+    Home countries fall in bands of five degrees of their mean temperature.  For
+    each band and state, ``expected`` is the arrivals that the totals of both would
+    give if they were independent, and ``affinity`` the arrivals divided by it.
+    The fact is first reduced to counts per state and temperature.
+    """
+    counted = fact.where(F.col("temperature_id").isNotNull() & F.col("state_code").isNotNull()) \
+        .groupBy("state_code", "temperature_id").agg(F.count(F.lit(1)).alias("n"))
+    band = (F.floor(F.col("average_temperature") / 5) * 5).cast("int").alias("band_start")
+    bands = temperature.select("temperature_id", band)
+    pairs = counted.join(bands, "temperature_id").groupBy("state_code", "band_start").agg(
+        F.sum("n").alias("n"))
+    # One row per state, holding its bands; then one row with the totals of all bands.
+    states = pairs.groupBy("state_code").agg(
+        F.sum("n").alias("state_n"), F.map_from_entries(F.collect_list(
+            F.struct("band_start", "n"))).alias("by_band"))
+    per_band = pairs.groupBy("band_start").agg(F.sum("n").alias("band_n"))
+    totals = per_band.agg(F.sum("band_n").alias("all_n"),
+                          F.collect_list(F.struct("band_start", "band_n")).alias("bands"))
+    every = states.crossJoin(F.broadcast(totals)).select(
+        "state_code", "state_n", "all_n", "by_band", F.inline("bands"))
+    arrivals = F.coalesce(F.try_element_at("by_band", F.col("band_start")), F.lit(0))
+    expected = F.col("band_n").cast("double") * F.col("state_n") / F.col("all_n")
+    return every.select("band_start", "state_code", arrivals.cast("bigint").alias("arrivals"),
+                        expected.alias("expected"), (arrivals / expected).alias("affinity"))
+
+
+def climate_state_affinity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = built_star(spark, source_dir)
+    return climate_state_affinity(read_table(spark, root, "immigration"),
+                                  read_table(spark, root, "temperature"))
+
+
 def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     """Rows with both values, and their Pearson correlation.
 
@@ -234,6 +269,21 @@ LEFT JOIN (SELECT f.state_code, count(*) AS arrivals,
   ON s.state_code = f.state_code
 """)
 
+CLIMATE_STATE_AFFINITY_SQL = with_star("""
+SELECT b.band_start, s.state_code, CAST(coalesce(p.n, 0) AS BIGINT) AS arrivals,
+       CAST(b.n AS DOUBLE) * s.n / t.n AS expected,
+       coalesce(p.n, 0) / (CAST(b.n AS DOUBLE) * s.n / t.n) AS affinity
+FROM (SELECT band_start, count(*) AS n FROM homes GROUP BY 1) b
+CROSS JOIN (SELECT state_code, count(*) AS n FROM homes GROUP BY 1) s
+CROSS JOIN (SELECT count(*) AS n FROM homes) t
+LEFT JOIN (SELECT band_start, state_code, count(*) AS n FROM homes GROUP BY 1, 2) p
+  ON p.band_start = b.band_start AND p.state_code = s.state_code
+""", ("homes", """
+SELECT CAST(floor(t.average_temperature / 5) * 5 AS INTEGER) AS band_start, f.state_code
+FROM fact f JOIN dim_temperature t ON f.temperature_id = t.temperature_id
+WHERE f.state_code IS NOT NULL
+"""))
+
 STATE_POPULATION_CITY_GRAIN_SQL = with_star(f"""
 SELECT state_code, state, CAST(count(*) AS BIGINT) AS cities,
        {rounded_mean_sql('median_age')} AS median_age,

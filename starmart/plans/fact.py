@@ -79,6 +79,6 @@ WHERE a.cicid IS NOT NULL
 """
 
 
-def with_star(select: str) -> str:
+def with_star(select: str, *extra: tuple[str, str]) -> str:
     """A DuckDB query over the raw tables with staging, dimensions and fact as CTEs."""
-    return with_staging(select, *DIMENSION_CTES, ("fact", FACT_IMMIGRATION_SQL))
+    return with_staging(select, *DIMENSION_CTES, ("fact", FACT_IMMIGRATION_SQL), *extra)

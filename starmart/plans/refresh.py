@@ -9,6 +9,8 @@ fact month.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -23,59 +25,53 @@ from starmart.sources.raw import read_raw
 from starmart.sources.tables import append_table, read_table, write_table
 
 
-def merge_month(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The current table after merging staged ``batch`` rows into ``current``.
-
-    Newer versions replace older ones by the version order of
-    :func:`current_arrivals`; merging the same rows again changes nothing.
-    """
-    rows = batch.where(F.col("cicid").isNotNull())
-    merged = rows if current is None else current.unionByName(rows)
-    return current_arrivals(merged)
-
-
 # Width of one cicid range partition of the stored current table.
 CICID_RANGE_WIDTH = 1_000_000
 
 
 def merge_into_current(spark: SparkSession, batch: DataFrame, root: str,
                        range_width: int = CICID_RANGE_WIDTH) -> None:
-    """Merge staged ``batch`` rows into the current table stored below ``root``.
+    """Merge staged ``batch`` rows into the current table stored below ``root``."""
+    merge_by_range(spark, batch, root, "current", current_arrivals, range_width)
+
+
+def merge_by_range(spark: SparkSession, batch: DataFrame, root: str, name: str,
+                   combine: Callable[[DataFrame], DataFrame],
+                   range_width: int = CICID_RANGE_WIDTH) -> None:
+    """Merge ``batch`` into table ``name``, which holds ``combine`` of all rows merged so far.
 
     The table is partitioned by cicid range.  Only the ranges holding a cicid
     of the batch are read, merged and replaced; the others are not touched.
-    Merged ranges are first stored in full as ``current_merge``, and a row in
-    ``current_pending`` says that they are to replace the old ones.  A merge that
+    Merged ranges are first stored in full as ``<name>_merge``, and a row in
+    ``<name>_pending`` says that they are to replace the old ones.  A merge that
     stops while replacing is finished from there before the next one starts, so
     running it again loses nothing.
     """
-    _finish_merge(spark, root)
+    _finish_merge(spark, root, name)
     bucket = F.floor(F.col("cicid") / range_width).cast("bigint")
     rows = batch.where(F.col("cicid").isNotNull())
-    stored = _stored_or_none(spark, root, "current")
-    if stored is None:
-        merged = merge_month(None, rows)
-    else:
+    stored = _stored_or_none(spark, root, name)
+    if stored is not None:
         touched = rows.select(bucket.alias("cicid_range")).distinct()
-        affected = stored.join(touched, "cicid_range", "left_semi").drop("cicid_range")
-        merged = merge_month(affected.select(*rows.columns), rows)
+        affected = stored.join(touched, "cicid_range", "left_semi")
+        rows = affected.select(*rows.columns).unionByName(rows)
     # One task per range writes one file.
-    write_table(merged.withColumn("cicid_range", bucket).repartition("cicid_range"), root,
-                "current_merge", partition_by=("cicid_range",))
-    write_table(spark.range(1), root, "current_pending")
-    _finish_merge(spark, root)
+    write_table(combine(rows).withColumn("cicid_range", bucket).repartition("cicid_range"), root,
+                f"{name}_merge", partition_by=("cicid_range",))
+    write_table(spark.range(1), root, f"{name}_pending")
+    _finish_merge(spark, root, name)
 
 
-def _finish_merge(spark: SparkSession, root: str) -> None:
-    """Replace the ranges of a merge that is stored but not yet in the current table."""
-    pending = _stored_or_none(spark, root, "current_pending")
+def _finish_merge(spark: SparkSession, root: str, name: str) -> None:
+    """Replace the ranges of a merge that is stored but not yet in table ``name``."""
+    pending = _stored_or_none(spark, root, f"{name}_pending")
     if pending is None or pending.isEmpty():
         return
-    merged = read_table(spark, root, "current_merge")
+    merged = read_table(spark, root, f"{name}_merge")
     if not merged.isEmpty():
-        write_table(merged.repartition("cicid_range"), root, "current",
+        write_table(merged.repartition("cicid_range"), root, name,
                     partition_by=("cicid_range",), replace_partitions=True)
-    write_table(spark.range(0), root, "current_pending")
+    write_table(spark.range(0), root, f"{name}_pending")
 
 
 def read_current(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
