@@ -10,7 +10,9 @@ from the last stored layer instead of from the raw files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,21 +60,27 @@ class StarBuildError(RuntimeError):
     """Raised when a stored star-schema table fails its non-empty check."""
 
 
-def stage_inputs(spark: SparkSession, source_dir: str, root: str) -> None:
+# Reads a raw input by (session, source folder, table name).
+Reader = Callable[[SparkSession, str, str], DataFrame]
+
+
+def stage_inputs(spark: SparkSession, source_dir: str, root: str,
+                 read: Reader = read_raw) -> None:
     """Stage the four raw data inputs and store them below ``root``."""
     def staging(name, raw_name, stage):
-        return lambda: write_table(stage(read_raw(spark, source_dir, raw_name)), root, name)
+        return lambda: write_table(stage(read(spark, source_dir, raw_name)), root, name)
     run_concurrently(*[staging(name, raw_name, stage)
                        for name, (raw_name, stage) in STAGED_TABLES.items()])
 
 
-def build_dimensions(spark: SparkSession, source_dir: str, root: str) -> None:
+def build_dimensions(spark: SparkSession, source_dir: str, root: str,
+                     read: Reader = read_raw) -> None:
     """Build and store the eight dimensions and the bridge from staged tables."""
     arrivals = read_table(spark, root, "staged_arrivals")
     demographics = read_table(spark, root, "staged_demographics")
     airports = read_table(spark, root, "staged_airports")
     readings = read_table(spark, root, "staged_temperatures")
-    countries = read_raw(spark, source_dir, "residence_countries")
+    countries = read(spark, source_dir, "residence_countries")
     run_concurrently(
         lambda: write_table(dims.dim_migrant(arrivals), root, "migrant"),
         lambda: write_table(dims.dim_status(arrivals), root, "status"),
@@ -116,15 +124,18 @@ def check_non_empty(spark: SparkSession, root: str,
     return out.select("table_name", "row_count", (F.col("row_count") > 0).alias("passed"))
 
 
-def star_schema_build(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def star_schema_build(spark: SparkSession, source_dir: str, root: str,
+                      read: Reader = read_raw) -> DataFrame:
     """Stage, build and store all ten tables below ``root``, then check them.
 
+    ``read`` reads the raw inputs; by default they are Parquet files.
+
     Dimensions are written before the fact, so a failed run can be rerun
     safely; every table replaces its earlier version.  Raises
     :class:`StarBuildError` when a stored table has no rows.
     """
-    stage_inputs(spark, source_dir, root)
-    build_dimensions(spark, source_dir, root)
+    stage_inputs(spark, source_dir, root, read)
+    build_dimensions(spark, source_dir, root, read)
     build_fact(spark, root)
     checks = check_non_empty(spark, root)
     rows = checks.collect()
@@ -316,24 +327,22 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     counts, so the orphan test is a join of key sets, not of fact rows.
     """
     fact = read_table(spark, root, "immigration")
-    parts = []
+    counts, orphans = [], []
     for key, target, column, source in FOREIGN_KEYS:
         unresolved = F.col(key).isNull() & (F.col(source).isNotNull() if source else F.lit(True))
-        counts = fact.agg(F.count(F.lit(1)).alias("fact_rows"),
-                          F.count_if(F.col(key).isNull()).alias("null_keys"),
-                          F.count_if(unresolved).alias("unresolved"))
+        counts.append(F.struct(
+            F.lit(key).alias("foreign_key"), F.lit(target).alias("target_table"),
+            F.count(F.lit(1)).alias("fact_rows"), F.count_if(F.col(key).isNull()).alias("null_keys"),
+            F.count_if(unresolved).alias("unresolved")))
         per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(
             F.count(F.lit(1)).alias("__n"))
         targets = read_table(spark, root, target).select(F.col(column).alias(key)).distinct()
-        orphans = per_key.join(targets, key, "left_anti").agg(
-            F.coalesce(F.sum("__n"), F.lit(0)).alias("orphan_rows"))
-        parts.append(counts.crossJoin(orphans).select(
-            F.lit(key).alias("foreign_key"), F.lit(target).alias("target_table"),
-            *[F.col(c).cast("bigint") for c in ("fact_rows", "null_keys", "unresolved",
-                                                "orphan_rows")]))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        orphans.append(per_key.join(targets, key, "left_anti").agg(
+            F.lit(key).alias("foreign_key"),
+            F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("orphan_rows")))
+    # All null counts come from one pass over the fact.
+    counted = fact.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    out = counted.join(reduce(DataFrame.unionByName, orphans), "foreign_key")
     return out.withColumn("passed", F.col("orphan_rows") == 0)
 
 
