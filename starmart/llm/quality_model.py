@@ -17,7 +17,7 @@ WIDTH, STRIDE, FILTERS = 8, 4, 12
 # Chunks that are scored together.
 CHUNK_BLOCK = 256
 # The network is fitted to at most so many labelled texts, chosen by a hash of the
-# text among those of at most so many characters.
+# row among those of at most so many characters, so that copies count by their share.
 TRAINING_ROWS = 3000
 TRAINING_CHARACTERS = 20_000
 
@@ -101,9 +101,11 @@ def train_quality_model(labelled: DataFrame, text: str = "text",
 
     Without any such row every text gets an even chance.
     """
-    usable = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna().where(
+    usable = labelled.select(
+        F.col(text).alias("text"), F.col(label).alias("label"),
+        F.xxhash64(*labelled.columns).alias("row_hash")).dropna().where(
         F.length("text") <= TRAINING_CHARACTERS)
-    rows = usable.orderBy(F.xxhash64("text"), "label").limit(TRAINING_ROWS).toPandas()
+    rows = usable.orderBy("row_hash", "text", "label").limit(TRAINING_ROWS).toPandas()
     network = ByteNetwork()
     if rows.empty:
         network.weights[:] = 0

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Labelled texts that the lexicon and the trees are fitted to, chosen by a hash of
-# the text.
+# the row, so that copies of one text count by their share.
 TRAINING_ROWS = 12_000
 # Leading letters that make a stem.
 STEMS = (3, 4, 5, 6)
@@ -136,8 +136,10 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "
     The lexicon comes from all of it, the trees learn from two thirds and the
     calibration from the rest.  If the labels are all alike, every text gets their share.
     """
-    usable = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label")).dropna()
-    rows = usable.orderBy(F.xxhash64("text"), "label").limit(TRAINING_ROWS).toPandas()
+    usable = labelled.select(
+        F.col(text).alias("text"), F.col(label).cast("double").alias("label"),
+        F.xxhash64(*labelled.columns).alias("row_hash")).dropna()
+    rows = usable.orderBy("row_hash", "text", "label").limit(TRAINING_ROWS).toPandas()
     if rows["label"].nunique() < 2:
         return ToxicityModel(frozenset(), rate=float(rows["label"].mean()) if len(rows) else 0.0)
     third = rows.index % 3 == 0
