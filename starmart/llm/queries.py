@@ -102,17 +102,26 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return vector_search.nearest_neighbours(rows, rows.where(F.col("vec_id") % 50 == 0), k=5)
 
 
-def _labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Texts with their label, one row per document id and label value."""
-    known = labels.select("doc_id", label).dropna().distinct()
-    return documents.select("doc_id", "text").join(known, "doc_id")
+def _labelled(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """Texts and labels of about ``rows`` label rows, chosen by a hash of the document id.
+
+    The choice is made before any text is read, so the texts need no shuffle.  An id
+    with several texts gives the smallest.
+    """
+    known = labels.select("doc_id", label).dropna()
+    share = min(rows / max(known.count(), 1), 1.0)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = known.where(place < share).distinct()
+    return documents.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", label).agg(
+        F.min("text").alias("text"))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the ids is held out of training."""
     documents = read(spark, source_dir, "documents")
     held_out = F.coalesce(id_remainder(F.col("doc_id"), 5) == 0, F.lit(False))
-    labelled = _labelled(documents.where(~held_out), read(spark, source_dir, "labels"), "quality")
+    labelled = _labelled(documents, read(spark, source_dir, "labels").where(~held_out), "quality",
+                         quality_model.TRAINING_ROWS)
     model = quality_model.train_quality_model(labelled)
     score = quality_model.quality_score(documents["text"], model, spark)
     return documents.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
@@ -123,7 +132,8 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of every document; a quarter of the ids is held out of training."""
     documents = read(spark, source_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(id_remainder(F.col("doc_id"), 4) == 2, F.lit(False))
-    labelled = _labelled(documents.where(~held_out), read(spark, source_dir, "labels"), "toxic")
+    labelled = _labelled(documents, read(spark, source_dir, "labels").where(~held_out), "toxic",
+                         toxicity_model.TRAINING_ROWS)
     model = toxicity_model.train_toxicity_model(labelled)
     return model.score(documents).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
