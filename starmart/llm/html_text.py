@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Container
 
 import pandas as pd
 from pyspark.sql import Column
@@ -21,7 +23,7 @@ WINDOW = 4
 
 _ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<svg\b" + _ATTRIBUTES + r"(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe|object)\b" + _ATTRIBUTES
     + r">.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>" + _ATTRIBUTES + r")>"
@@ -32,8 +34,26 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements that end an open paragraph where they start.
+BLOCKS = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section "
+    "summary table ul".split())
+_CELLS = frozenset(("td", "th", "caption"))
+_ROWS = _CELLS | {"tr"}
+_TABLE_PARTS = _ROWS | {"thead", "tbody", "tfoot", "colgroup"}
+# What the start of an element ends besides, and what an end can't reach out of.
+_ENDED = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": _CELLS, "th": _CELLS, "tr": _ROWS,
+    "thead": _TABLE_PARTS, "tbody": _TABLE_PARTS, "tfoot": _TABLE_PARTS}
+_TABLE = frozenset(("table",))
+_ITEM_BOUNDS = (BLOCKS | _CELLS) - {"address", "div", "p", "li", "dt", "dd"}
+_PARAGRAPH_BOUNDS = (BLOCKS | _CELLS) - {"p"}
+_END_BOUNDS = _CELLS | _TABLE
+_PARAGRAPH, _HEAD = frozenset(("p",)), frozenset(("head",))
+_IN_HEAD = frozenset("title base link meta".split())
 # Elements that never hold the main text.
-ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
+ASIDE = frozenset("head title nav footer aside form button select dialog menu".split())
 # Words in class, id or role that mark page furniture and reader comments.
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|breadcrumbs?|"
@@ -43,13 +63,23 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
 
 
+class _Element:
+    __slots__ = ("tag", "attributes", "parent", "ended", "inside", "dropped")
+    # ``dropped``: "whole" in furniture, "open" in furniture that lacks its end tag.
+
+    def __init__(self, tag: str, attributes: str, parent: _Element | None):
+        self.tag, self.attributes, self.parent = tag, attributes, parent
+        self.ended = self.inside = False
+        self.dropped = ""
+
+
 class _Line:
-    __slots__ = ("parts", "length", "inside")
+    __slots__ = ("parts", "length", "element")
 
-    def __init__(self, inside: bool):
+    def __init__(self, element: _Element):
         self.parts: list[str] = []
         self.length = 0
-        self.inside = inside
+        self.element = element
 
 
 def _is_furniture(tag: str, attributes: str, inside: bool) -> bool:
@@ -61,42 +91,109 @@ def _is_furniture(tag: str, attributes: str, inside: bool) -> bool:
     return bool(_FURNITURE.search(names) or _HIDDEN.search(attributes))
 
 
-def split_lines(page: str) -> list[_Line]:
-    """The lines of a page, in order; furniture gives lines of length zero."""
-    inside = 0
-    lines = [_Line(False)]
-    skipped, depth, link = "", 0, 0
+def _nearest(opened: list[_Element], tags: Container[str],
+             bounds: Container[str]) -> int:
+    """Place of the innermost open element among ``tags`` within ``bounds``, or 0."""
+    for at in range(len(opened) - 1, 0, -1):
+        if opened[at].tag in tags:
+            return at
+        if opened[at].tag in bounds:
+            break
+    return 0
+
+
+def _parse(page: str) -> tuple[list[_Element], list[_Line]]:
+    """Elements and lines of a page, in order.
+
+    Elements whose end tag is left out end where a browser ends them.  Inline
+    elements are listed only if they are furniture; the line goes on after them.
+    """
+    opened = [_Element("", "", None)]
+    elements, lines = opened[:], [_Line(opened[0])]
+    counts: dict[str, int] = defaultdict(int)
+    resumed: dict[_Element, _Line] = {}
+    line, link = lines[0], False
+
+    def end(at: int) -> None:
+        for element in opened[at:]:
+            counts[element.tag] -= 1
+        del opened[at:]
+
     for token in _TOKEN.finditer(page):
         tag = (token["tag"] or "").lower()
         if not tag:
-            if token["text"] and not depth:
+            if token["text"]:
                 text = html.unescape(token["text"])
-                lines[-1].parts.append(text)
+                line.parts.append(text)
                 if not link:
-                    lines[-1].length += len(text.strip())
-            continue
-        closing = bool(token["close"])
-        if depth and not (tag in ("article", "body") and not closing
-                          and not _is_furniture(tag, token["attributes"], False)):
-            if tag == skipped:
-                depth += -1 if closing else 1
-            if not depth:
-                lines.append(_Line(inside > 0))
-            continue
-        depth = 0
-        if not closing and tag not in VOID and _is_furniture(tag, token["attributes"], inside > 0):
-            skipped, depth, link = tag, 1, 0
-            lines.append(_Line(False))
+                    line.length += len(text.strip())
             continue
+        inline = tag in INLINE
         if tag == "a":
-            link = 0 if closing else 1
+            link = not token["close"]
         elif tag == "br":
-            lines[-1].parts.append(" ")
-        if tag not in INLINE:
-            link = 0
-            if tag == "article":
-                inside = max(inside + (-1 if closing else 1), 0)
-            lines.append(_Line(inside > 0))
+            line.parts.append(" ")
+        elif not inline:
+            link = False
+        if token["close"]:
+            at = counts[tag] > 0 and _nearest(
+                opened, (tag,), _TABLE if tag in _TABLE_PARTS else _END_BOUNDS)
+            if at:
+                element = opened[at]
+                element.ended = True
+                end(at)
+                line = resumed.get(element, line)
+        else:
+            if tag in ("html", "body"):
+                end(1)
+            elif counts["head"] and tag not in _IN_HEAD:
+                end(_nearest(opened, _HEAD, ()))
+            if tag in BLOCKS and counts["p"]:
+                end(_nearest(opened, _PARAGRAPH, _PARAGRAPH_BOUNDS) or len(opened))
+            while tag in _ENDED:
+                at = _nearest(opened, _ENDED[tag], _TABLE if tag in _TABLE_PARTS else _ITEM_BOUNDS)
+                if not at:
+                    break
+                end(at)
+            if tag not in VOID and not (inline and not _is_furniture(tag, token["attributes"], True)):
+                element = _Element(tag, token["attributes"], opened[-1])
+                opened.append(element)
+                elements.append(element)
+                counts[tag] += 1
+                if inline:
+                    resumed[element] = line
+                    line = _Line(element)
+                    lines.append(line)
+        if not inline:
+            line = _Line(opened[-1])
+            lines.append(line)
+    return elements, lines
+
+
+def _drop_furniture(elements: list[_Element]) -> None:
+    """Mark the elements inside articles and those in furniture.
+
+    Furniture without its end tag ends where an article starts.
+    """
+    for element in elements[1:]:
+        parent = element.parent
+        element.inside = parent.inside
+        element.dropped = parent.dropped
+        if element.dropped == "open" and element.tag in ("article", "main"):
+            element.dropped = ""
+        if not element.dropped and _is_furniture(element.tag, element.attributes, element.inside):
+            element.dropped = "whole" if element.ended or element.tag in _ENDED or (
+                element.tag == "p") else "open"
+        element.inside = element.inside or element.tag == "article" and not element.dropped
+
+
+def split_lines(page: str) -> list[_Line]:
+    """The lines of a page, in order; furniture gives empty lines of length zero."""
+    elements, lines = _parse(page)
+    _drop_furniture(elements)
+    for line in lines:
+        if line.element.dropped:
+            line.parts, line.length = [], 0
     return lines
 
 
@@ -109,9 +206,9 @@ def main_text(page: str | None) -> str:
     an empty text.
     """
     lines = split_lines(page or "")
-    marked = any(line.inside and line.length for line in lines)
+    marked = any(line.element.inside and line.length for line in lines)
     texts = [" ".join("".join(line.parts).split()) for line in lines]
-    rows = [(text, line.length if line.inside or not marked else 0)
+    rows = [(text, line.length if line.element.inside or not marked else 0)
             for text, line in zip(texts, lines) if text or not line.parts]
     passages, passage, last = [], [], -WINDOW
     for at, (text, length) in enumerate(rows):

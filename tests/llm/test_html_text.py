@@ -26,6 +26,16 @@ def test_keeps_the_article_and_nothing_else(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize("furniture", [
+    "<p class=ad>Buy", "<ul><li class=ad>Buy<li>Two.</ul>", "<svg width='1'/>",
+    "<div><p class=ad>Buy</div>", "<table><tr><td class=ad>Buy<td>Two.<tr><td>Three.</table>",
+])
+def test_furniture_without_end_tag_ends_where_browsers_end_it(furniture):
+    found = main_text(f"<article><p>One.</p>{furniture}<p>Four.</p><p>Five.</p></article>")
+    inner = [word for word in ("Two.", "Three.") if word in furniture]
+    assert found.split("\n") == ["One.", *inner, "Four.", "Five."]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "plain words", "a < b & c", "<article></article>", "<p>x" + "y" * 10**6]
     df = spark.createDataFrame([(i, page) for i, page in enumerate(pages)], "i int, html string")
