@@ -54,23 +54,31 @@ _PARAGRAPH, _HEAD = frozenset(("p",)), frozenset(("head",))
 _IN_HEAD = frozenset("title base link meta".split())
 # Elements that never hold the main text.
 ASIDE = frozenset("head title nav footer aside form button select dialog menu".split())
-# Words in class, id or role that mark page furniture and reader comments.
-_FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav\w*|sidebar|breadcrumbs?|"
-    r"footer|comments?|replies|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|"
-    r"sharing|social|related|search|login|complementary|contentinfo)(?=$|[\s_-])", re.IGNORECASE)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+# Class tokens, ids and roles that mark page furniture and reader comments: such a word, alone
+# or joined with words for places and parts of a page.
+_WORD = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|menu|nav|navbar|navigation|sidebar|"
+         r"breadcrumbs?|footer|comments?|replies|cookies?|consent|notice|popup|modal|newsletter|"
+         r"subscribe|share|sharing|social|related|search|login|complementary|contentinfo)")
+_PART = (r"(?:site|page|top|bottom|left|right|primary|secondary|bar|box|list|area|section|links?|"
+         r"buttons?|icons?|form|posts?|articles?|stories|unit|slot|widget|container|wrapper)")
+_FURNITURE = re.compile(rf"(?:{_PART}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_PART}))*", re.IGNORECASE)
+_COMMENTS = re.compile(r"(?:comments?|replies)(?![a-z])", re.IGNORECASE)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMES = re.compile(
+    r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
 
 
 class _Element:
-    __slots__ = ("tag", "attributes", "parent", "ended", "inside", "dropped")
+    __slots__ = ("tag", "attributes", "parent", "ended", "inside", "dropped", "length", "articles",
+                 "around")
     # ``dropped``: "whole" in furniture, "open" in furniture that lacks its end tag.
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.ended = self.inside = False
         self.dropped = ""
+        self.length = self.articles = self.around = 0
 
 
 class _Line:
@@ -82,13 +90,26 @@ class _Line:
         self.element = element
 
 
-def _is_furniture(tag: str, attributes: str, inside: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not inside:
+def _is_furniture(tag: str, attributes: str, inside: bool, most: bool = False) -> bool:
+    """Whether an element is furniture by its tag, its names or because it is hidden.
+
+    Ids of headings, and inside articles all ids but those of reader comments, are
+    targets of links into the text and say nothing.  Neither tag nor names count for
+    an element with ``most`` of the page's text, but for comments on an article.
+    """
+    if not most and (tag in ASIDE or tag == "header" and not inside):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    names = " ".join(name.strip("\"'") for name in _NAMES.findall(attributes))
-    return bool(_FURNITURE.search(names) or _HIDDEN.search(attributes))
+    for kind, value in _NAMES.findall(attributes):
+        names = value.strip("\"'").split()
+        if kind.lower() == "id" and tag in _HEADINGS:
+            continue
+        if most or inside and kind.lower() == "id":
+            names = [name for name in names if inside and _COMMENTS.match(name)]
+        if any(_FURNITURE.fullmatch(name) for name in names):
+            return True
+    return bool(_HIDDEN.search(attributes))
 
 
 def _nearest(opened: list[_Element], tags: Container[str],
@@ -170,18 +191,38 @@ def _parse(page: str) -> tuple[list[_Element], list[_Line]]:
     return elements, lines
 
 
+def _measure(elements: list[_Element], lines: list[_Line]) -> None:
+    """Count the text without links and the articles in each element."""
+    for line in lines:
+        line.element.length += line.length
+    for element in reversed(elements[1:]):
+        if element.tag in ASIDE and element.tag != "form" and element.ended:
+            element.length = element.articles = 0
+        elif element.tag in ("article", "main") and not _is_furniture(
+                element.tag, element.attributes, False):
+            element.articles += 1
+        element.parent.length += element.length
+        element.parent.articles += element.articles
+
+
 def _drop_furniture(elements: list[_Element]) -> None:
     """Mark the elements inside articles and those in furniture.
 
-    Furniture without its end tag ends where an article starts.
+    Furniture without its end tag ends where an article starts.  A block with most
+    of the page's text is no furniture, unless there is an article elsewhere.
     """
+    page = elements[0]
     for element in elements[1:]:
         parent = element.parent
         element.inside = parent.inside
         element.dropped = parent.dropped
         if element.dropped == "open" and element.tag in ("article", "main"):
             element.dropped = ""
-        if not element.dropped and _is_furniture(element.tag, element.attributes, element.inside):
+        element.around = parent.around + (parent.tag in ("article", "main"))
+        most = (element.length * 2 > page.length and element.tag not in INLINE
+                and element.articles + element.around >= page.articles)
+        if not element.dropped and _is_furniture(
+                element.tag, element.attributes, element.inside, most):
             element.dropped = "whole" if element.ended or element.tag in _ENDED or (
                 element.tag == "p") else "open"
         element.inside = element.inside or element.tag == "article" and not element.dropped
@@ -190,6 +231,7 @@ def _drop_furniture(elements: list[_Element]) -> None:
 def split_lines(page: str) -> list[_Line]:
     """The lines of a page, in order; furniture gives empty lines of length zero."""
     elements, lines = _parse(page)
+    _measure(elements, lines)
     _drop_furniture(elements)
     for line in lines:
         if line.element.dropped:

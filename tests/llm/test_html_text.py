@@ -36,6 +36,30 @@ def test_furniture_without_end_tag_ends_where_browsers_end_it(furniture):
     assert found.split("\n") == ["One.", *inner, "Four.", "Five."]
 
 
+@pytest.mark.parametrize("start", [
+    "<h2 id='related-work'>", "<h2 id=search>", "<section id='search-methods'>",
+    "<section id=notice>", "<div class='naval-history'>", "<div class='text no-sidebar'>",
+    "<div data-id='menu'>",
+])
+def test_names_that_only_contain_a_furniture_word_keep_their_text(start):
+    end = start[1:-1].split()[0]
+    page = f"<article><p>{'One. ' * 9}</p>{start}Two.</{end}><p>Three.</p></article>"
+    assert "Two." in main_text(page).split("\n")
+
+
+@pytest.mark.parametrize("names", [
+    "class=ad", "class='box site-footer'", "class=related-posts", "role=search", "id=comments"])
+def test_furniture_by_whole_names_is_dropped(names):
+    page = f"<article><p>{'One. ' * 9}</p><div {names}>Two.</div><p>Three.</p></article>"
+    assert "Two." not in main_text(page)
+
+
+@pytest.mark.parametrize("start", ["<div class='content no-sidebar'>", "<div class=modal>", "<form>",
+                                   "<article><div class='share'>"])
+def test_a_block_with_most_of_the_text_is_kept(start):
+    assert main_text(f"<body>{start}{ARTICLE}</{start.split('<')[-1].split()[0].strip('>')}><p class=ad>Buy.</p>") == TEXT
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "plain words", "a < b & c", "<article></article>", "<p>x" + "y" * 10**6]
     df = spark.createDataFrame([(i, page) for i, page in enumerate(pages)], "i int, html string")
