@@ -1,10 +1,10 @@
 """Main text of web pages by the distribution of text over line blocks.
 
-A page becomes lines, one for each block of its markup.  The length of a line
+A page becomes lines, one for each block of text.  The length of a line
 counts only text that can be content: no links, and nothing inside menus,
 footers, forms, adverts and the like.  The lengths are summed over a sliding
 window of lines.  Where the sum surges from zero a passage starts, and where it
-dives to zero it ends; the text between the two is kept.
+dives to zero it ends.  The passages of the main text are kept.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Container
+from collections.abc import Container, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lines that are summed together: content may have gaps of fewer lines than this.
+# Lines with text that are summed together: a passage may have gaps of fewer lines than this.
 WINDOW = 4
 
 _ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
@@ -64,6 +65,9 @@ _PART = (r"(?:site|page|top|bottom|left|right|primary|secondary|bar|box|list|are
 _FURNITURE = re.compile(rf"(?:{_PART}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_PART}))*", re.IGNORECASE)
 _COMMENTS = re.compile(r"(?:comments?|replies)(?![a-z])", re.IGNORECASE)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that hold a single block, and those that hold the whole page.
+_SINGLE = _HEADINGS | {"p", "pre", "li", "td", "th", "dt", "dd", "blockquote", "figcaption"}
+_PAGE = frozenset(("", "html", "body"))
 _NAMES = re.compile(
     r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
@@ -71,14 +75,18 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNO
 
 class _Element:
     __slots__ = ("tag", "attributes", "parent", "ended", "inside", "dropped", "length", "articles",
-                 "around")
+                 "around", "at", "end")
+    # ``at`` and ``end``: places of the element and of the last one inside it.
     # ``dropped``: "whole" in furniture, "open" in furniture that lacks its end tag.
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.ended = self.inside = False
         self.dropped = ""
-        self.length = self.articles = self.around = 0
+        self.length = self.articles = self.around = self.at = self.end = 0
+
+    def holds(self, other: _Element) -> bool:
+        return self.at <= other.at <= self.end
 
 
 class _Line:
@@ -178,6 +186,7 @@ def _parse(page: str) -> tuple[list[_Element], list[_Line]]:
                 end(at)
             if tag not in VOID and not (inline and not _is_furniture(tag, token["attributes"], True)):
                 element = _Element(tag, token["attributes"], opened[-1])
+                element.at = element.end = len(elements)
                 opened.append(element)
                 elements.append(element)
                 counts[tag] += 1
@@ -201,6 +210,7 @@ def _measure(elements: list[_Element], lines: list[_Line]) -> None:
         elif element.tag in ("article", "main") and not _is_furniture(
                 element.tag, element.attributes, False):
             element.articles += 1
+        element.parent.end = max(element.parent.end, element.end)
         element.parent.length += element.length
         element.parent.articles += element.articles
 
@@ -228,15 +238,82 @@ def _drop_furniture(elements: list[_Element]) -> None:
         element.inside = element.inside or element.tag == "article" and not element.dropped
 
 
-def split_lines(page: str) -> list[_Line]:
-    """The lines of a page, in order; furniture gives empty lines of length zero."""
+class _Row(NamedTuple):
+    text: str
+    length: int
+    element: _Element
+
+
+def split_rows(page: str) -> list[_Row]:
+    """The lines of a page that have text, in order; furniture is left blank, of length zero."""
     elements, lines = _parse(page)
     _measure(elements, lines)
     _drop_furniture(elements)
+    rows = []
     for line in lines:
-        if line.element.dropped:
-            line.parts, line.length = [], 0
-    return lines
+        text = " ".join("".join(line.parts).split())
+        if text and line.element.dropped:
+            rows.append(_Row("", 0, line.element))
+        elif text:
+            rows.append(_Row(text, line.length, line.element))
+    return rows
+
+
+def _ancestors(element: _Element | None) -> Iterator[_Element]:
+    """An element and all elements around it, from the inside."""
+    while element:
+        yield element
+        element = element.parent
+
+
+def _container(passage: list[int], rows: list[_Row]) -> _Element:
+    """The innermost element that holds a whole passage and can hold several blocks."""
+    elements = sorted({rows[at].element for at in passage}, key=lambda element: element.at)
+    return next(element for element in _ancestors(elements[0]) if element.holds(elements[-1])
+                and not (element is elements[0] and element.tag in _SINGLE))
+
+
+def _alike(one: _Element, other: _Element) -> bool:
+    """Whether two elements are parts of one sequence, such as sections or rows."""
+    if one.tag != other.tag:
+        return False
+    names = [{kind.lower(): value.strip("\"'") for kind, value in _NAMES.findall(
+        element.attributes)} for element in (one, other)]
+    return names[0].get("class") == names[1].get("class") and not (
+        one.tag == "div" and ("id" in names[0] or "id" in names[1]))
+
+
+def _region(container: _Element, rows: list[_Row]) -> _Element:
+    """The element that holds the main text: ``main``, or all that continues the container."""
+    for element in _ancestors(container):
+        if element.tag == "main":
+            return element
+    children = {}
+    for row in rows:
+        if row.length:
+            for element in _ancestors(row.element):
+                if not element.parent or element in children.setdefault(element.parent, {}):
+                    break
+                children[element.parent][element] = None
+    region = container
+    while region.parent and region.tag not in _PAGE:
+        others = [child for child in children[region.parent] if child is not region]
+        if others and not any(_alike(region, child) for child in others):
+            break
+        region = region.parent
+    return region
+
+
+def _passages(rows: list[_Row]) -> list[list[int]]:
+    """Places of the rows with a length, parted where a whole window of rows sums to zero."""
+    passages, last = [], -WINDOW - 1
+    for at, row in enumerate(rows):
+        if row.length:
+            if at - last > WINDOW:
+                passages.append([])
+            passages[-1].append(at)
+            last = at
+    return passages
 
 
 def main_text(page: str | None) -> str:
@@ -244,30 +321,27 @@ def main_text(page: str | None) -> str:
 
     Character references are decoded and white space in a block becomes one
     space.  A page with ``article`` elements is read within them; otherwise the
-    passage with the most text is kept.  Null, empty and text-free pages give
-    an empty text.
+    passage with the most text is kept, with all others in the same part of the
+    page.  Null, empty and text-free pages give an empty text.
     """
-    lines = split_lines(page or "")
-    marked = any(line.element.inside and line.length for line in lines)
-    texts = [" ".join("".join(line.parts).split()) for line in lines]
-    rows = [(text, line.length if line.element.inside or not marked else 0)
-            for text, line in zip(texts, lines) if text or not line.parts]
-    passages, passage, last = [], [], -WINDOW
-    for at, (text, length) in enumerate(rows):
-        if length:
-            if at - last >= WINDOW and not marked:  # the sums between were zero: a dive, then a surge
-                passage = []
-            if not passage:
-                passages.append(passage)
-                passage.append(at)
-            passage[1:] = [at]
-            last = at
+    rows = split_rows(page or "")
+    if any(row.element.inside and row.length for row in rows):
+        places = [at for at, row in enumerate(rows) if row.element.inside and row.length]
+        return "\n".join(row.text for row in rows[places[0]:places[-1] + 1] if row.text)
+    passages = _passages(rows)
     if not passages:
         return ""
-    kept = passages if marked else [max(passages, key=lambda p: sum(
-        length for _, length in rows[p[0]:p[-1] + 1]))]
-    return "\n".join(text for passage in kept for text, _ in rows[passage[0]:passage[-1] + 1]
-                     if text)
+    best = max(passages, key=lambda passage: sum(rows[at].length for at in passage))
+    kept = set(range(best[0], best[-1] + 1))
+    if len(passages) > 1:
+        region = _region(_container(best, rows), rows)
+        within = [passage for passage in passages if passage is best or any(
+            region.holds(rows[at].element) for at in passage)]
+        if region.tag in _PAGE:
+            kept.update(at for passage in within for at in range(passage[0], passage[-1] + 1))
+        else:
+            kept.update(range(within[0][0], within[-1][-1] + 1))
+    return "\n".join(rows[at].text for at in sorted(kept) if rows[at].text)
 
 
 def extract_main_text(page: Column) -> Column:

@@ -60,6 +60,25 @@ def test_a_block_with_most_of_the_text_is_kept(start):
     assert main_text(f"<body>{start}{ARTICLE}</{start.split('<')[-1].split()[0].strip('>')}><p class=ad>Buy.</p>") == TEXT
 
 
+@pytest.mark.parametrize("page", [
+    "<section><h2>A</h2><p>One.</p></section><section><h2>B</h2><p>Two.</p></section>",
+    "<div><div><p>A</p></div></div><div><div><p>One.</p></div></div><div><p>B</p><p>Two.</p></div>",
+    "<table><tr><td>A</td></tr><tr><td>One.</td></tr></table><table><tr><td>B<tr><td>Two.</table>",
+])
+def test_markup_without_white_space_makes_no_gaps(page):
+    assert main_text(page) == main_text(page.replace("><", ">\n<")) == "A\nOne.\nB\nTwo."
+
+
+@pytest.mark.parametrize("page", [
+    "<div id=story><p>One.</p>{}<p>Two.</p></div>", "<p>One.</p>{}<p>Two.</p>",
+    "<main><div><p>One.</p></div>{}<section><p>Two.</p></section></main>",
+    "<div><section><p>One.</p></section>{}<section><p>Two.</p></section></div>",
+])
+def test_links_between_passages_keep_both(page):
+    found = main_text(f"{MENU}{MENU}{MENU}<div id=x>{page.format(MENU * 3)}</div>{MENU * 3}<p>No")
+    assert [line for line in found.split("\n") if "." in line or line == "No"] == ["One.", "Two."]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "plain words", "a < b & c", "<article></article>", "<p>x" + "y" * 10**6]
     df = spark.createDataFrame([(i, page) for i, page in enumerate(pages)], "i int, html string")
