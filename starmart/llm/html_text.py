@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Lines with text that are summed together: a passage may have gaps of fewer lines than this.
 WINDOW = 4
+# Text in an article counts so many times when passages are compared.
+ARTICLE_WEIGHT = 2
 
 _ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
 _TOKEN = re.compile(
@@ -74,14 +76,16 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNO
 
 
 class _Element:
-    __slots__ = ("tag", "attributes", "parent", "ended", "inside", "dropped", "length", "articles",
+    __slots__ = ("tag", "attributes", "parent", "ended", "article", "dropped", "length", "articles",
                  "around", "at", "end")
+    # ``article``: the outermost article that holds the element.
     # ``at`` and ``end``: places of the element and of the last one inside it.
     # ``dropped``: "whole" in furniture, "open" in furniture that lacks its end tag.
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         self.tag, self.attributes, self.parent = tag, attributes, parent
-        self.ended = self.inside = False
+        self.ended = False
+        self.article: _Element | None = None
         self.dropped = ""
         self.length = self.articles = self.around = self.at = self.end = 0
 
@@ -224,7 +228,7 @@ def _drop_furniture(elements: list[_Element]) -> None:
     page = elements[0]
     for element in elements[1:]:
         parent = element.parent
-        element.inside = parent.inside
+        element.article = parent.article
         element.dropped = parent.dropped
         if element.dropped == "open" and element.tag in ("article", "main"):
             element.dropped = ""
@@ -232,10 +236,11 @@ def _drop_furniture(elements: list[_Element]) -> None:
         most = (element.length * 2 > page.length and element.tag not in INLINE
                 and element.articles + element.around >= page.articles)
         if not element.dropped and _is_furniture(
-                element.tag, element.attributes, element.inside, most):
+                element.tag, element.attributes, element.article is not None, most):
             element.dropped = "whole" if element.ended or element.tag in _ENDED or (
                 element.tag == "p") else "open"
-        element.inside = element.inside or element.tag == "article" and not element.dropped
+        if element.tag == "article" and not element.dropped and not element.article:
+            element.article = element
 
 
 class _Row(NamedTuple):
@@ -305,42 +310,58 @@ def _region(container: _Element, rows: list[_Row]) -> _Element:
 
 
 def _passages(rows: list[_Row]) -> list[list[int]]:
-    """Places of the rows with a length, parted where a whole window of rows sums to zero."""
-    passages, last = [], -WINDOW - 1
+    """Places of the rows with a length, parted where a whole window of rows sums to zero.
+
+    An article is one passage of its own.
+    """
+    passages, last, article = [], -WINDOW - 1, None
     for at, row in enumerate(rows):
         if row.length:
-            if at - last > WINDOW:
+            if row.element.article is not article or not article and at - last > WINDOW or (
+                    not passages):
                 passages.append([])
             passages[-1].append(at)
-            last = at
+            last, article = at, row.element.article
     return passages
 
 
+def _continued(best: list[int], passages: list[list[int]], rows: list[_Row]) -> set[int]:
+    """Places of a passage outside articles and of all that belongs to the same text.
+
+    An article in the midst of the text belongs to it; one beside it, such as a teaser, doesn't.
+    """
+    container = _container(best, rows)
+    region = _region(container, rows)
+    within = [passage for passage in passages if passage is best or any(
+        region.holds(rows[at].element) for at in passage) and not rows[passage[0]].element.article]
+    if region.tag in _PAGE:
+        kept = {at for passage in within for at in range(passage[0], passage[-1] + 1)}
+    else:
+        kept = set(range(within[0][0], within[-1][-1] + 1))
+    between = range(within[0][0], within[-1][-1] + 1)
+    articles = {at for at in between if rows[at].element.article}
+    return kept - articles | {at for at in articles if container.holds(rows[at].element.article)}
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, joined by line feeds.
 
     Character references are decoded and white space in a block becomes one
-    space.  A page with ``article`` elements is read within them; otherwise the
-    passage with the most text is kept, with all others in the same part of the
-    page.  Null, empty and text-free pages give an empty text.
+    space.  The passage with the most text decides: if it is an ``article``, all
+    articles are kept, otherwise all passages in the same part of the page.  Null,
+    empty and text-free pages give an empty text.
     """
     rows = split_rows(page or "")
-    if any(row.element.inside and row.length for row in rows):
-        places = [at for at, row in enumerate(rows) if row.element.inside and row.length]
-        return "\n".join(row.text for row in rows[places[0]:places[-1] + 1] if row.text)
     passages = _passages(rows)
     if not passages:
         return ""
-    best = max(passages, key=lambda passage: sum(rows[at].length for at in passage))
-    kept = set(range(best[0], best[-1] + 1))
-    if len(passages) > 1:
-        region = _region(_container(best, rows), rows)
-        within = [passage for passage in passages if passage is best or any(
-            region.holds(rows[at].element) for at in passage)]
-        if region.tag in _PAGE:
-            kept.update(at for passage in within for at in range(passage[0], passage[-1] + 1))
-        else:
-            kept.update(range(within[0][0], within[-1][-1] + 1))
+    best = max(passages, key=lambda passage: sum(rows[at].length for at in passage) * (
+        ARTICLE_WEIGHT if rows[passage[0]].element.article else 1))
+    if rows[best[0]].element.article:
+        kept = {at for passage in passages if rows[passage[0]].element.article
+                for at in range(passage[0], passage[-1] + 1)}
+    else:
+        kept = _continued(best, passages, rows)
     return "\n".join(rows[at].text for at in sorted(kept) if rows[at].text)
 
 

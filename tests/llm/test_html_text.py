@@ -79,6 +79,22 @@ def test_links_between_passages_keep_both(page):
     assert [line for line in found.split("\n") if "." in line or line == "No"] == ["One.", "Two."]
 
 
+TEASER = "<article><h3><a href='/t'>Other</a></h3><p>Read it.</p></article>"
+
+
+@pytest.mark.parametrize("page", [
+    "<main><div>{}</div>{}</main>", "<main>{}{}</main>", "<div id=a>{}</div><section>{}</section>",
+    "<main><div>{}</div><div class=cards>{}</div></main>"])
+def test_teaser_articles_do_not_replace_the_story(page):
+    assert main_text(page.format(ARTICLE, TEASER * 6)) == TEXT
+    assert main_text(page.format(ARTICLE, TEASER)) == TEXT
+
+
+def test_an_article_within_the_story_is_kept():
+    found = main_text(f"<div><p>{'One. ' * 9}</p>{TEASER}<p>Two.</p></div>{TEASER}")
+    assert found.split("\n")[1:] == ["Other", "Read it.", "Two."]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "plain words", "a < b & c", "<article></article>", "<p>x" + "y" * 10**6]
     df = spark.createDataFrame([(i, page) for i, page in enumerate(pages)], "i int, html string")
