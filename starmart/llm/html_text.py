@@ -4,7 +4,8 @@ A page becomes lines, one for each block of text.  The length of a line
 counts only text that can be content: no links, and nothing inside menus,
 footers, forms, adverts and the like.  The lengths are summed over a sliding
 window of lines.  Where the sum surges from zero a passage starts, and where it
-dives to zero it ends.  The passages of the main text are kept.
+dives to zero it ends.  The passages of the main text are kept, with all other
+blocks of the article or container that holds them.
 """
 
 from __future__ import annotations
@@ -334,13 +335,33 @@ def _continued(best: list[int], passages: list[list[int]], rows: list[_Row]) ->
     region = _region(container, rows)
     within = [passage for passage in passages if passage is best or any(
         region.holds(rows[at].element) for at in passage) and not rows[passage[0]].element.article]
+    first, last = within[0][0], within[-1][-1]
     if region.tag in _PAGE:
         kept = {at for passage in within for at in range(passage[0], passage[-1] + 1)}
     else:
-        kept = set(range(within[0][0], within[-1][-1] + 1))
-    between = range(within[0][0], within[-1][-1] + 1)
-    articles = {at for at in between if rows[at].element.article}
-    return kept - articles | {at for at in articles if container.holds(rows[at].element.article)}
+        kept = set(range(first, last + 1))
+    # Blocks that are wholly links have no length; those of the same container belong to the text.
+    longest = max(best, key=lambda at: rows[at].length)
+    for holder in (_container([first, last], rows), _container([longest], rows)):
+        if holder.tag not in _PAGE:
+            kept.update(at for at, row in enumerate(rows) if holder.holds(row.element))
+    kept = {at for at in kept if not rows[at].element.article}
+    kept.update(_linked_ends(min(kept), max(kept), rows))
+    return kept | {at for at in range(first, last + 1) if rows[at].element.article
+                   and container.holds(rows[at].element.article)}
+
+
+def _linked_ends(first: int, last: int, rows: list[_Row]) -> Iterator[int]:
+    """Places of headings and paragraphs right before and after a text, in elements around it."""
+    for edge, places in ((first, range(first - 1, -1, -1)), (last, range(last + 1, len(rows)))):
+        inner = rows[edge].element
+        for at in places:
+            element = rows[at].element
+            around = element.parent
+            if (element.tag not in _HEADINGS and element.tag != "p" or element.article
+                    or not around.holds(inner) or around.tag in _PAGE and around is not inner.parent):
+                break
+            yield at
 
 
 def main_text(page: str | None) -> str:
@@ -358,8 +379,9 @@ def main_text(page: str | None) -> str:
     best = max(passages, key=lambda passage: sum(rows[at].length for at in passage) * (
         ARTICLE_WEIGHT if rows[passage[0]].element.article else 1))
     if rows[best[0]].element.article:
-        kept = {at for passage in passages if rows[passage[0]].element.article
-                for at in range(passage[0], passage[-1] + 1)}
+        articles = {rows[passage[0]].element.article for passage in passages}
+        kept = {at for at, row in enumerate(rows)
+                if row.element.article and row.element.article in articles}
     else:
         kept = _continued(best, passages, rows)
     return "\n".join(rows[at].text for at in sorted(kept) if rows[at].text)

@@ -79,6 +79,15 @@ def test_links_between_passages_keep_both(page):
     assert [line for line in found.split("\n") if "." in line or line == "No"] == ["One.", "Two."]
 
 
+@pytest.mark.parametrize("page", [
+    "<article>{}</article>", "<div id=story>{}</div>", "{}",
+    "<div><h1><a href='/t'>Title</a></h1><section><p>One.</p><p>Two.</p></section>"
+    "<p><a href='/s'>Source</a></p></div>"])
+def test_linked_blocks_at_the_ends_are_kept(page):
+    text = ("<h1><a href='/t'>Title</a></h1><p>One.</p><p>Two.</p><p><a href='/s'>Source</a></p>")
+    assert main_text(MENU + page.format(text) + MENU) == "Title\nOne.\nTwo.\nSource"
+
+
 TEASER = "<article><h3><a href='/t'>Other</a></h3><p>Read it.</p></article>"
 
 
