@@ -30,7 +30,8 @@ NUMERIC = ["i94mode_f", "i94visa_f", "age_f", "allowed_days_f", "arrival_weekday
 def departure_features(current: DataFrame) -> DataFrame:
     """Model inputs of each arrival, from columns that do not reveal the label.
 
-    The admitted-until date gives the allowed stay in days; ``D/S`` (duration
+    The admitted-until date gives the allowed stay, as the logarithm of its days so
+    that very long stays stay apart without outweighing the others; ``D/S`` (duration
     of status) and unreadable dates form their own kinds.
     """
     arrival = sas_date(F.col("arrdate"))
@@ -49,7 +50,7 @@ def departure_features(current: DataFrame) -> DataFrame:
         F.coalesce(F.col("i94mode"), F.lit(0)).cast("double").alias("i94mode_f"),
         F.coalesce(F.col("i94visa"), F.lit(0)).cast("double").alias("i94visa_f"),
         F.coalesce(F.col("i94bir"), F.lit(-1)).cast("double").alias("age_f"),
-        F.coalesce(F.least(allowed, F.lit(3650)), F.lit(-1)).cast("double").alias("allowed_days_f"),
+        F.coalesce(F.signum(allowed) * F.log1p(F.abs(allowed)), F.lit(-1.0)).alias("allowed_days_f"),
         F.coalesce(F.dayofweek(arrival), F.lit(0)).cast("double").alias("arrival_weekday_f"),
         F.coalesce(F.dayofyear(arrival), F.lit(0)).cast("double").alias("arrival_day_of_year_f"))
 

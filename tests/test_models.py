@@ -41,6 +41,14 @@ def test_departure_model_scores_held_out_months(spark, data_dir):
     assert _auc(pairs) >= 0.60
 
 
+def test_departure_features_tell_long_stays_apart(spark, small_dir):
+    current = current_arrivals(stage_arrivals(read_raw(spark, small_dir, "arrivals")))
+    row = current.where("arrdate IS NOT NULL").limit(1)
+    until = spark.createDataFrame([("01012030",), ("01012040",), ("01012090",)], "dtaddto string")
+    features = models.departure_features(row.drop("dtaddto").crossJoin(until))
+    assert features.select("allowed_days_f").distinct().count() == 3
+
+
 def test_city_clusters_cover_every_city(spark, data_dir):
     source = os.path.join(data_dir, "sf0.01")
     staged = stage_temperatures(read_raw(spark, source, "city_temperatures"))
