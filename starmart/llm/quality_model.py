@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK, STEP = 512, 384
-WIDTH, STRIDE, FILTERS = 8, 4, 12
+WIDTH, FILTERS = 8, 12
 # Chunks that are scored together.
 CHUNK_BLOCK = 256
 # The network is fitted to at most so many labelled texts, chosen by a hash of the
@@ -42,19 +42,25 @@ class ByteNetwork:
 
     def pool(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The strongest response of each filter in each chunk, at least 0, and its place."""
+        response = self._responses(parts)
+        best = response.max(axis=1)
+        return np.maximum(best, 0), (response == best[:, None]).argmax(axis=1)
+
+    def _responses(self, parts: np.ndarray) -> np.ndarray:
+        """The response of each filter at every byte of each chunk where it fits."""
         last = CHUNK - WIDTH + 1
-        response = self.filters[0][parts[:, :last:STRIDE]]
+        places = parts.astype(np.intp)
+        response = self.filters[0].take(places[:, :last], axis=0)
         for offset in range(1, WIDTH):
-            response += self.filters[offset][parts[:, offset:last + offset:STRIDE]]
-        place = response.argmax(axis=1)
-        best = np.take_along_axis(response, place[:, None], axis=1)[:, 0]
-        return np.maximum(best, 0), place * STRIDE
+            response += self.filters[offset].take(places[:, offset:last + offset], axis=0)
+        return response
 
     def probability(self, text: str | None) -> float:
         """Probability of label 1 for a whole text."""
         parts, total = chunks(text), np.zeros(FILTERS)
         for at in range(0, len(parts), CHUNK_BLOCK):
-            total += self.pool(parts[at:at + CHUNK_BLOCK])[0].sum(axis=0)
+            best = self._responses(parts[at:at + CHUNK_BLOCK]).max(axis=1)
+            total += np.maximum(best, 0).sum(axis=0)
         return float(_sigmoid(total / len(parts) @ self.weights + self.bias)[0])
 
     def fit(self, texts: list[str], labels: np.ndarray, epochs: int = 12, batch: int = 32,

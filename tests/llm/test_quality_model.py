@@ -36,6 +36,13 @@ def test_chunks_cover_every_byte():
         assert seen.sum() == size
 
 
+def test_a_short_cue_counts_the_same_at_every_byte():
+    network = ByteNetwork()
+    found = [network.pool(chunks(" " * (40 + shift) + "!! SPAM!" + " " * 40))[0]
+             for shift in range(8)]
+    assert np.allclose(found, found[0])
+
+
 def test_slopes_match_finite_differences():
     network = ByteNetwork()
     network.filters = network.filters.astype(np.float64)
