@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import (
+    byte_model,
     decontamination,
     html_text,
     language_id,
+    phrases,
     quality_model,
     sequence_packing,
     shard_ring,
@@ -138,3 +140,17 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.score(documents).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-likelihood of every document; a seventh of the ids is held out of training."""
+    documents = read(spark, source_dir, "documents")
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 7) == 2, F.lit(False))
+    scored = byte_model.score_documents(documents, documents.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose parts most belong together."""
+    return phrases.collocations(read(spark, source_dir, "documents"))
