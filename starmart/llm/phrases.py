@@ -5,10 +5,10 @@ phrase stands beside its first words, and one in suffix order, where it stands b
 last ones.  Merge joins run through them in step and find for every phrase the counts of
 the parts on either side of each cut, and of the phrases that extend it.
 
-Only phrases that can reach the lowest count are written out at all.  For that, a first
-pass adds up pairs of neighbouring words in a fixed number of slots.  A phrase needs every
-pair in it to lie in a slot with enough occurrences.  Slots are shared, so a rare phrase
-can pass; it goes when the phrases themselves are counted.
+Only phrases that can reach the lowest count are written out at all.  For that, earlier
+passes add up runs of two and then three words in a fixed number of slots.  A phrase needs
+every shorter run in it to lie in a slot with enough occurrences.  Slots are shared, so a
+rare phrase can pass; it goes when the phrases themselves are counted.
 """
 
 from __future__ import annotations
@@ -37,19 +37,35 @@ _ODD = 0x9E3779B97F4A7C15
 _POWERS = np.cumprod(np.full(64, _ODD, np.uint64))
 
 
-def _slots(words: Words, language: str) -> np.ndarray:
-    """Slot of each word with the one after it; -1 where a break or the end follows."""
+def _codes(words: Words, language: str) -> np.ndarray:
+    """A number for each word of a language, the same wherever it stands."""
     place = np.arange(len(words.data)) - np.repeat(words.starts[:-1], np.diff(words.starts))
     mixed = (words.data.astype(np.uint64) + np.uint64(1)) * _POWERS[place % 64] \
         + place.astype(np.uint64)
     code = np.add.reduceat(mixed, words.starts[:-1])
-    code = (code ^ (code >> np.uint64(29))) * np.uint64(_ODD)
-    seed = np.uint64(sum(byte * 257 ** at for at, byte in enumerate(language.encode())) % 2 ** 64)
-    pair = (code[:-1] * np.uint64(3) + np.roll(code, -1)[:-1] + seed) * np.uint64(_ODD)
-    slots = np.full(len(code), -1)
-    slots[:-1] = np.where(words.joined[:-1],
-                          (pair >> np.uint64(64 - SLOT_BITS)).astype(np.int64), -1)
-    return slots
+    seed = sum(byte * 257 ** at for at, byte in enumerate(language.encode())) % 2 ** 64
+    return (code ^ (code >> np.uint64(29))) * np.uint64(_ODD) + np.uint64(seed)
+
+
+def _runs(words: Words, language: str, reached: list[np.ndarray]
+          ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of two, three and more words that may be frequent: where they start, their slots.
+
+    ``reached`` has the frequent slots of runs of two, three, ... words.  A longer run is
+    given if both runs with one word less are; the first size without an entry is the last.
+    """
+    codes = _codes(words, language)
+    first = np.flatnonzero(words.joined)
+    for size in range(2, len(reached) + 3):
+        code = codes[first]
+        for at in range(1, size):
+            code = (code ^ (code >> np.uint64(31))) * np.uint64(_ODD) + codes[first + at]
+        slots = ((code * np.uint64(_ODD)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        if size - 2 < len(reached):
+            bits = reached[size - 2][slots >> 5] >> (slots & 31).astype(np.uint32)
+            first, slots = first[bits & 1 == 1], slots[bits & 1 == 1]
+        yield first, slots
+        first = first[:-1][np.diff(first) == 1]
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
@@ -62,22 +78,24 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words
                     yield name, words
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for name, words in _by_language(batches):
-        slots = np.sort(_slots(words, name))
-        slots = slots[np.searchsorted(slots, 0):]
-        first = np.flatnonzero(np.diff(slots, prepend=-1))
-        yield pa.RecordBatch.from_pydict({
-            "slot": slots[first].astype(np.int32),
-            "n": np.diff(first, append=len(slots)).astype(np.int64)})
-
+def frequent_slots(texts: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
+    """One bit per slot: whether at least ``least`` runs of words fall in it.
 
-def frequent_slots(texts: DataFrame, least: int) -> np.ndarray:
-    """One bit per slot: whether at least ``least`` pairs of words fall in it.
-
-    What comes to the driver is 2 ** SLOT_BITS bits at most, for any corpus.
+    Runs are one word longer than the last of ``shorter``, the slots found before.  What
+    comes to the driver is 2 ** SLOT_BITS bits at most, for any corpus.
     """
-    full = texts.mapInArrow(_count_slots, "slot int, n bigint").groupBy("slot").agg(
+    shared = texts.sparkSession.sparkContext.broadcast(shorter)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, words in _by_language(batches):
+            *_, (_, slots) = _runs(words, name, shared.value)
+            slots = np.sort(slots)
+            first = np.flatnonzero(np.diff(slots, prepend=-1))
+            yield pa.RecordBatch.from_pydict({
+                "slot": slots[first].astype(np.int32),
+                "n": np.diff(first, append=len(slots)).astype(np.int64)})
+
+    full = texts.mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(
         F.sum("n").alias("n")).where(F.col("n") >= least)
     packed = full.groupBy(F.shiftright("slot", 5).alias("at")).agg(
         F.expr("bit_or(shiftleft(1L, slot % 32))").alias("bits")).toArrow()
@@ -101,21 +119,17 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
     ``texts`` has ``lang`` and ``text`` without nulls.  A row with no phrase and 0 words
     gives the number of all words of its language.  Each word is followed by one space.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_slots(texts, least))
+    reached: list[np.ndarray] = []
+    for _ in range(2, LONGEST):
+        reached = [*reached, frequent_slots(texts, least, reached)]
+    shared = texts.sparkSession.sparkContext.broadcast(reached)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, words in _by_language(batches):
-            slots = _slots(words, name)
-            reached = (slots >= 0) & (
-                shared.value[slots >> 5] >> (slots & 31).astype(np.uint32) & 1).astype(bool)
-            first = np.arange(len(slots))
-            yield _tally(name, 0, pa.array([b""], pa.large_binary()), len(slots))
+            yield _tally(name, 0, pa.array([b""], pa.large_binary()), len(words.joined))
             yield _tally(name, 1, binary_values(words.data, words.starts))
-            for size in range(2, LONGEST + 1):
-                first = first[first + size - 1 < len(slots)]
-                first = first[reached[first + size - 2]]
-                if len(first):
-                    yield _tally(name, size, _gather(words, first, size))
+            for size, (first, _) in enumerate(_runs(words, name, shared.value), 2):
+                yield _tally(name, size, _gather(words, first, size))
 
     counted = texts.mapInArrow(count, "lang string, phrase string, words int, f bigint")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where(
