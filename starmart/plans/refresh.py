@@ -13,7 +13,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starmart.operators.lookups import null_safe_match
 from starmart.plans import dimensions as dims
@@ -22,7 +21,7 @@ from starmart.plans.staging import current_arrivals, stage_arrivals
 from starmart.plans.star import STAGED_TABLES, run_concurrently
 from starmart.session import run_dir, table_path
 from starmart.sources.raw import read_raw
-from starmart.sources.tables import append_table, read_table, write_table
+from starmart.sources.tables import append_table, read_table, stored_or_none, write_table
 
 
 # Width of one cicid range partition of the stored current table.
@@ -50,7 +49,7 @@ def merge_by_range(spark: SparkSession, batch: DataFrame, root: str, name: str,
     _finish_merge(spark, root, name)
     bucket = F.floor(F.col("cicid") / range_width).cast("bigint")
     rows = batch.where(F.col("cicid").isNotNull())
-    stored = _stored_or_none(spark, root, name)
+    stored = stored_or_none(spark, root, name)
     if stored is not None:
         touched = rows.select(bucket.alias("cicid_range")).distinct()
         affected = stored.join(touched, "cicid_range", "left_semi")
@@ -64,7 +63,7 @@ def merge_by_range(spark: SparkSession, batch: DataFrame, root: str, name: str,
 
 def _finish_merge(spark: SparkSession, root: str, name: str) -> None:
     """Replace the ranges of a merge that is stored but not yet in table ``name``."""
-    pending = _stored_or_none(spark, root, f"{name}_pending")
+    pending = stored_or_none(spark, root, f"{name}_pending")
     if pending is None or pending.isEmpty():
         return
     merged = read_table(spark, root, f"{name}_merge")
@@ -101,19 +100,10 @@ def arrivals_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return upsert_months(spark, stored, root, extract_months(stored))
 
 
-def _stored_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    try:
-        return read_table(spark, root, name)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def append_new_members(spark: SparkSession, members: DataFrame, root: str, name: str,
                        keys: list[str]) -> None:
     """Append to stored table ``name`` the members whose natural key is new."""
-    stored = _stored_or_none(spark, root, name)
+    stored = stored_or_none(spark, root, name)
     if stored is None:
         write_table(members, root, name)
         return
