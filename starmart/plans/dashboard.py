@@ -54,10 +54,13 @@ def load_records(spark: SparkSession, records: DataFrame, root: str) -> None:
     bucket = F.floor(F.col("cicid") / CICID_RANGE_WIDTH).cast("bigint")
     new = records.where(F.col("cicid").isNotNull())
     known = stored_or_none(spark, root, "dashboard_records")
-    before = new.limit(0)
+    before = others = new.limit(0)
     if known is not None:
         touched = new.select(bucket.alias("cicid_range")).distinct()
-        before = known.join(touched, "cicid_range", "left_semi").select(*columns)
+        nearby = known.join(touched, "cicid_range", "left_semi").select(*columns)
+        loaded = new.select("cicid").distinct()
+        before = nearby.join(loaded, "cicid", "left_semi")
+        others = nearby.join(loaded, "cicid", "left_anti")
     after = current_arrivals(before.unionByName(new))
 
     changes = _counted(before, -1).unionByName(_counted(after, 1)).groupBy(*KEYS).agg(
@@ -76,7 +79,7 @@ def load_records(spark: SparkSession, records: DataFrame, root: str) -> None:
     changed = changes.groupBy(*KEYS, "arrival_month").agg(
         F.sum("arrivals").alias("arrivals"), F.sum("departed").alias("departed"))
     replace_together(spark, root, "dashboard", {
-        "dashboard_records": (after.withColumn("cicid_range", bucket), "cicid_range"),
+        "dashboard_records": (after.unionByName(others).withColumn("cicid_range", bucket), "cicid_range"),
         "dashboard_totals": (changed, "arrival_month")})
 
 
