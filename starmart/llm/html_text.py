@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 WINDOW = 4
 # Text in an article counts so many times when passages are compared.
 ARTICLE_WEIGHT = 2
+# An article with less than this part of the longest one's text is a teaser for another page.
+TEASER = 4
 
-_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
+# No tag goes on past the next "<" outside quotes, so unclosed tags are read once.
+_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<svg\b" + _ATTRIBUTES + r"(?<=/)>"
+    r"<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<svg\b" + _ATTRIBUTES + r"(?<=/)>"
     r"|<(?P<raw>script|style|noscript|template|svg|textarea|iframe|object)\b" + _ATTRIBUTES
     + r">.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>" + _ATTRIBUTES + r")>"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/<>]*)(?P<attributes>" + _ATTRIBUTES + r")>"
     r"|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
 
 # Elements that stay inside a line of text.
@@ -60,13 +63,22 @@ _IN_HEAD = frozenset("title base link meta".split())
 ASIDE = frozenset("head title nav footer aside form button select dialog menu".split())
 # Class tokens, ids and roles that mark page furniture and reader comments: such a word, alone
 # or joined with words for places and parts of a page.
-_WORD = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|menu|nav|navbar|navigation|sidebar|"
-         r"breadcrumbs?|footer|comments?|replies|cookies?|consent|notice|popup|modal|newsletter|"
+_ADVERT = r"(?:ads?|adsbygoogle|adsense|advert[a-z]*|sponsor[a-z]*)"
+_COMMENT = r"(?:comments?|comment-?list|replies|respond|disqus)"
+_WORD = (rf"(?:{_ADVERT}|{_COMMENT}|promo[a-z]*|banner|menu|nav|navbar|navigation|sidebar|"
+         r"breadcrumbs?|footer|cookies?|consent|notice|popup|modal|newsletter|signup|"
          r"subscribe|share|sharing|social|related|search|login|complementary|contentinfo)")
 _PART = (r"(?:site|page|top|bottom|left|right|primary|secondary|bar|box|list|area|section|links?|"
-         r"buttons?|icons?|form|posts?|articles?|stories|unit|slot|widget|container|wrapper)")
+         r"buttons?|icons?|form|posts?|articles?|stories|unit|slot|widget|container|wrapper|"
+         r"user|reader|body|content|item|warning|privacy|\d+(?:x\d+)?)")
 _FURNITURE = re.compile(rf"(?:{_PART}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_PART}))*", re.IGNORECASE)
-_COMMENTS = re.compile(r"(?:comments?|replies)(?![a-z])", re.IGNORECASE)
+_COMMENTS = re.compile(rf"(?:(?:user|reader|post|article)[_-]+)?{_COMMENT}(?![a-z])", re.IGNORECASE)
+_ADVERTS = re.compile(rf"{_ADVERT}(?:[_-]+{_PART})*", re.IGNORECASE)
+# Headers of the site, and those that hold the title of a text.
+_SITE_HEADER = re.compile(
+    r"(?:(?:site|top|main|global)[_-]+)*(?:header|masthead|topbar)"
+    r"(?:[_-]+(?:wrapper|container|inner|bar|top))*", re.IGNORECASE)
+_TITLE_HEADER = re.compile(r"(?:entry|post|article|story|content)[_-]+header", re.IGNORECASE)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold a single block, and those that hold the whole page.
 _SINGLE = _HEADINGS | {"p", "pre", "li", "td", "th", "dt", "dd", "blockquote", "figcaption"}
@@ -103,15 +115,21 @@ class _Line:
         self.element = element
 
 
-def _is_furniture(tag: str, attributes: str, inside: bool, most: bool = False) -> bool:
+def _is_furniture(tag: str, attributes: str, inside: bool, most: bool = False,
+                  in_main: bool = False) -> bool:
     """Whether an element is furniture by its tag, its names or because it is hidden.
 
-    Ids of headings, and inside articles all ids but those of reader comments, are
-    targets of links into the text and say nothing.  Neither tag nor names count for
-    an element with ``most`` of the page's text, but for comments on an article.
+    Ids of headings, and inside articles all ids but those of reader comments and adverts,
+    are targets of links into the text and say nothing.  Neither tag nor names count for
+    an element with ``most`` of the page's text, but for comments on an article.  A header
+    inside an article or the main part of the page (``in_main``) holds a title.
     """
-    if not most and (tag in ASIDE or tag == "header" and not inside):
+    if not most and tag in ASIDE:
         return True
+    outside = not (most or inside or in_main or tag in _HEADINGS)
+    if outside and tag == "header":
+        names = " ".join(value.strip("\"'") for _, value in _NAMES.findall(attributes)).split()
+        return not any(_TITLE_HEADER.fullmatch(name) for name in names)
     if not attributes or tag in ("html", "body", "main"):
         return False
     for kind, value in _NAMES.findall(attributes):
@@ -119,8 +137,10 @@ def _is_furniture(tag: str, attributes: str, inside: bool, most: bool = False) -
         if kind.lower() == "id" and tag in _HEADINGS:
             continue
         if most or inside and kind.lower() == "id":
-            names = [name for name in names if inside and _COMMENTS.match(name)]
-        if any(_FURNITURE.fullmatch(name) for name in names):
+            names = [name for name in names if inside and (
+                _COMMENTS.match(name) or not most and _ADVERTS.fullmatch(name))]
+        if any(_FURNITURE.fullmatch(name) or outside and _SITE_HEADER.fullmatch(name)
+               for name in names):
             return True
     return bool(_HIDDEN.search(attributes))
 
@@ -237,7 +257,8 @@ def _drop_furniture(elements: list[_Element]) -> None:
         most = (element.length * 2 > page.length and element.tag not in INLINE
                 and element.articles + element.around >= page.articles)
         if not element.dropped and _is_furniture(
-                element.tag, element.attributes, element.article is not None, most):
+                element.tag, element.attributes, element.article is not None, most,
+                element.around > 0):
             element.dropped = "whole" if element.ended or element.tag in _ENDED or (
                 element.tag == "p") else "open"
         if element.tag == "article" and not element.dropped and not element.article:
@@ -368,9 +389,9 @@ def main_text(page: str | None) -> str:
     """The article of a page: its blocks in order, joined by line feeds.
 
     Character references are decoded and white space in a block becomes one
-    space.  The passage with the most text decides: if it is an ``article``, all
-    articles are kept, otherwise all passages in the same part of the page.  Null,
-    empty and text-free pages give an empty text.
+    space.  The passage with the most text decides: if it is an ``article``, it is kept with
+    all others but teasers, which have far less text; otherwise all passages in the same
+    part of the page are.  Null, empty and text-free pages give an empty text.
     """
     rows = split_rows(page or "")
     passages = _passages(rows)
@@ -379,7 +400,12 @@ def main_text(page: str | None) -> str:
     best = max(passages, key=lambda passage: sum(rows[at].length for at in passage) * (
         ARTICLE_WEIGHT if rows[passage[0]].element.article else 1))
     if rows[best[0]].element.article:
-        articles = {rows[passage[0]].element.article for passage in passages}
+        sizes: dict[_Element, int] = defaultdict(int)
+        for passage in passages:
+            if article := rows[passage[0]].element.article:
+                sizes[article] += sum(rows[at].length for at in passage)
+        articles = {article for article, size in sizes.items()
+                    if size * TEASER >= max(sizes.values())}
         kept = {at for at, row in enumerate(rows)
                 if row.element.article and row.element.article in articles}
     else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from starmart.llm.html_text import extract_main_text, main_text
@@ -104,6 +106,49 @@ def test_an_article_within_the_story_is_kept():
     assert found.split("\n")[1:] == ["Other", "Read it.", "Two."]
 
 
+STORY = ("<p>The harbour opened again on Monday after a week of storms.</p>"
+         "<p>Ships had waited outside, their crews short of water.</p><h2 class='header'>Later</h2>"
+         "<p>By noon the first of them had been unloaded.</p>")
+STORY_TEXT = ("Harbour opens\nThe harbour opened again on Monday after a week of storms.\nShips had "
+              "waited outside, their crews short of water.\nLater\nBy noon the first of them had been "
+              "unloaded.")
+TITLE = "<h1>Harbour opens</h1>"
+
+
+# Whole pages in the manner of common site builders, all made up.
+@pytest.mark.parametrize("page", [
+    f"<div class='site-header'><p>Daily Gull</p></div><main><header>{TITLE}</header>{STORY}</main>",
+    f"<div id='header'>Daily Gull</div><div id='content'>{TITLE}{STORY}</div>"
+    "<div id='comments' class='user-comments'><p>So true, I was there myself.</p></div>",
+    f"<div class='header'><span>Daily Gull</span></div><article><header class='entry-header'>{TITLE}"
+    f"</header><div class='entry-content'>{STORY}</div></article>"
+    "<ol class='commentlist'><li><div class='comment-body'>So true.</div></li></ol>",
+    f"<header id='masthead'><p>Daily Gull</p></header><article>{TITLE}<div id='advert'>Buy boats.</div>"
+    f"{STORY}</article>",
+    f"<main><article>{TITLE}<div class='ad-slot-1'>Buy boats.</div>{STORY}<ins class='adsbygoogle'>"
+    "Cheap sails</ins></article></main>",
+    f"<div class='warning-notice'>We use cookies here.</div><div class='post'><div class='post-header'>"
+    f"{TITLE}</div><div class='post-body'>{STORY}</div></div>"
+    "<div class='newsletter-signup'><p>Get the Gull by mail.</p></div>",
+    f"<article>{TITLE}{STORY}</article><section>" + "<article><h3><a href='/x'>Whale seen</a></h3>"
+    "<p>Off the coast.</p></article>" * 5 + "</section>",
+    f"<body><div class='wrapper'><div class='topbar'>Call us now</div><header class='post-header'>{TITLE}"
+    f"</header><section>{STORY}</section></div><div class='site-footer'>Gull Ltd</div>",
+    f"<table><tr><td class='sidebar'>Daily Gull</td><td><div>{TITLE}{STORY}</div></td></tr></table>",
+    f"<main><article>{TITLE}{STORY}<section class='reader-comments'><p>So true.</p></section>"
+    "<div id='disqus_thread' class='disqus'>Loading</div></article></main>",
+])
+def test_pages_of_common_site_builders(page):
+    assert main_text(page) == STORY_TEXT
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<a<", "<a \"", "<p class='", "<svg ", "</"])
+def test_broken_tags_are_read_in_linear_time(part):
+    started = time.process_time()
+    main_text(part * (300_000 // len(part)))
+    assert time.process_time() - started < 5
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<p>", "plain words", "a < b & c", "<article></article>", "<p>x" + "y" * 10**6]
     df = spark.createDataFrame([(i, page) for i, page in enumerate(pages)], "i int, html string")
