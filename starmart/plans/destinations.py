@@ -53,6 +53,19 @@ def arrivals_by_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
                              read_table(spark, root, "state"))
 
 
+def arrivals_with_state(fact: DataFrame, state: DataFrame) -> DataFrame:
+    """Every fact row with the figures of its destination state; null where it has none."""
+    figures = [name for name in state.columns if name != "state_code"]
+    return fact.join(sized_broadcast(state), "state_code", "left").select(*fact.columns, *figures)
+
+
+def arrivals_with_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star schema from ``source_dir`` and describe each arrival's destination."""
+    root = built_star(spark, source_dir)
+    return arrivals_with_state(read_table(spark, root, "immigration"),
+                               read_table(spark, root, "state"))
+
+
 def top_states_job(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` states with the most arrivals (five, as the original report showed)."""
     root = built_star(spark, source_dir)
@@ -307,3 +320,7 @@ FROM (SELECT DISTINCT state_code, state, city FROM staged_demographics) c
 LEFT JOIN (SELECT DISTINCT city FROM city_temperatures) m ON c.city = m.city
 GROUP BY state_code, state
 """)
+
+ARRIVALS_WITH_STATE_SQL = with_star("""
+SELECT f.*, s.* EXCLUDE (state_code) FROM fact f LEFT JOIN dim_state s ON f.state_code = s.state_code
+""")

@@ -42,6 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
                          for field in declared])
 
 
-def read_semicolon_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_semicolon_csv(spark: SparkSession, path: str, schema: StructType | str,
+                       multi_line: bool = False) -> DataFrame:
     """Read semicolon-separated files (city demographics are shipped that way)."""
-    return read_csv(spark, path, schema, sep=";")
+    return read_csv(spark, path, schema, sep=";", multi_line=multi_line)

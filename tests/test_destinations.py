@@ -15,6 +15,7 @@ CASES = [
     ("climate_by_destination", destinations.CLIMATE_BY_DESTINATION_SQL),
     ("state_population_city_grain", destinations.STATE_POPULATION_CITY_GRAIN_SQL),
     ("city_match_rate", destinations.CITY_MATCH_RATE_SQL),
+    ("arrivals_with_state", destinations.ARRIVALS_WITH_STATE_SQL),
 ]
 
 

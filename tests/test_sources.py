@@ -102,3 +102,10 @@ def test_stored_sas_files_give_the_arrivals_schema(spark, data_dir):
     found = df.selectExpr("count(*)", "count(cicid)", "count(distinct i94mon)",
                           "count_if(i94port <> rtrim(i94port))").first()
     assert found[0] >= found[1] > 0 and found[2] == 12 and found[3] == 0
+
+
+def test_semicolon_csv_keeps_quoted_line_breaks(spark):
+    folder = run_dir(spark, "broken-lines")
+    spark.createDataFrame([('City;State Code\n"New\nYork";NY',)], "value string").write.text(folder)
+    rows = read_semicolon_csv(spark, folder, "city string, state_code string", multi_line=True)
+    assert [tuple(row) for row in rows.collect()] == [("New\nYork", "NY")]
