@@ -17,9 +17,10 @@ WIDTH, FILTERS = 8, 12
 # Chunks that are scored together.
 CHUNK_BLOCK = 256
 # The network is fitted to at most so many labelled texts, chosen by a hash of the
-# row among those of at most so many characters, so that copies count by their share.
+# row, so that copies count by their share.  Longer texts than PASSAGES passages are
+# learned from so many passages, spread evenly from their first to their last character.
 TRAINING_ROWS = 3000
-TRAINING_CHARACTERS = 20_000
+PASSAGES, PASSAGE_CHARACTERS = 10, 2000
 
 
 def chunks(text: str | None) -> np.ndarray:
@@ -101,6 +102,15 @@ def _sigmoid(value: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(value, -40, 40)))
 
 
+def training_passages(text: Column) -> Column:
+    """What the network learns from a text: all of it, or evenly spread passages if it is long."""
+    spare = F.length(text) - PASSAGE_CHARACTERS
+    passages = [F.substring(text, F.floor(spare * at / (PASSAGES - 1)).cast("int") + 1,
+                            F.lit(PASSAGE_CHARACTERS)) for at in range(PASSAGES)]
+    return F.when(F.length(text) <= PASSAGES * PASSAGE_CHARACTERS, text).otherwise(
+        F.concat(*passages))
+
+
 def train_quality_model(labelled: DataFrame, text: str = "text",
                         label: str = "quality") -> ByteNetwork:
     """Fit the network to a bounded sample of the rows with a text and a 0/1 label.
@@ -108,9 +118,8 @@ def train_quality_model(labelled: DataFrame, text: str = "text",
     Without any such row every text gets an even chance.
     """
     usable = labelled.select(
-        F.col(text).alias("text"), F.col(label).alias("label"),
-        F.xxhash64(*labelled.columns).alias("row_hash")).dropna().where(
-        F.length("text") <= TRAINING_CHARACTERS)
+        training_passages(F.col(text)).alias("text"), F.col(label).alias("label"),
+        F.xxhash64(*labelled.columns).alias("row_hash")).dropna()
     rows = usable.orderBy("row_hash", "text", "label").limit(TRAINING_ROWS).toPandas()
     network = ByteNetwork()
     if rows.empty:

@@ -13,6 +13,7 @@ from starmart.llm.quality_model import (
     chunks,
     quality_score,
     train_quality_model,
+    training_passages,
 )
 
 
@@ -73,3 +74,19 @@ def test_held_out_texts_and_odd_rows(spark):
     judged = [row for row in found if row.quality != 9]
     assert sum((row.score >= 0.5) == (row.quality == 1) for row in judged) >= 0.97 * len(judged)
     assert train_quality_model(df.limit(0)).probability("any") == 0.5
+
+
+def test_long_texts_train_from_their_whole_length(spark):
+    long = "".join(chr(97 + at // 10_000) for at in range(200_000))
+    df = spark.createDataFrame([("short é",), (long,), (None,), ("x" * 20_000,)], "text string")
+    short, found, missing, limit = [
+        row[0] for row in df.select(training_passages(df["text"])).collect()]
+    assert (short, missing, limit) == ("short é", None, "x" * 20_000)
+    assert len(found) == 20_000 and len(set(found)) >= 10
+    assert found[:2000] == long[:2000] and found[-2000:] == long[-2000:]
+
+
+def test_labels_of_long_texts_alone_are_enough(spark):
+    rows = [(text * (30_000 // len(text) + 1), label) for text, label in texts(3, 60)]
+    model = train_quality_model(spark.createDataFrame(rows, "text string, quality int"))
+    assert sum((model.probability(text) >= 0.5) == label for text, label in rows) >= 55
