@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 # Labelled texts that the lexicon and the trees are fitted to, chosen by a hash of
 # the row, so that copies of one text count by their share.
 TRAINING_ROWS = 12_000
+# Parts of the labelled texts: one calibrates, the lexicon and the trees learn from the others.
+PARTS = 3
 # Leading letters that make a stem.
 STEMS = (3, 4, 5, 6)
 # Words that address the reader, in English, German, French and Spanish.
@@ -125,6 +127,13 @@ class ToxicityModel:
                              .alias("toxicity"))
 
 
+def _measured(rows: pd.DataFrame, lexicon: frozenset[str]) -> pd.DataFrame:
+    """The features of labelled rows by ``lexicon``, and their labels."""
+    found = pd.DataFrame(list(map(FeatureReader(lexicon), rows["text"])), index=rows.index,
+                         columns=[f"__{name}" for name in FEATURES])
+    return found.assign(label=rows["label"])
+
+
 def _margins(trees, measured: DataFrame) -> DataFrame:
     return trees.transform(measured).withColumn("__margin", vector_to_array("__raw")[1])
 
@@ -133,8 +142,10 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "
                          seed: int = 7) -> ToxicityModel:
     """Fit lexicon, trees and calibration to a bounded sample of labelled texts.
 
-    The lexicon comes from all of it, the trees learn from two thirds and the
-    calibration from the rest.  If the labels are all alike, every text gets their share.
+    Lexicon and trees learn from two thirds.  The calibration comes from the rest, whose
+    words the lexicon has not seen, as with new texts.  The trees too learn from features
+    that a lexicon of other texts gave.  If the labels are all alike, every text gets their
+    share.
     """
     usable = labelled.select(
         F.col(text).alias("text"), F.col(label).cast("double").alias("label"),
@@ -142,21 +153,24 @@ def train_toxicity_model(labelled: DataFrame, text: str = "text", label: str = "
     rows = usable.orderBy("row_hash", "text", "label").limit(TRAINING_ROWS).toPandas()
     if rows["label"].nunique() < 2:
         return ToxicityModel(frozenset(), rate=float(rows["label"].mean()) if len(rows) else 0.0)
-    third = rows.index % 3 == 0
-    lexicon = learn_lexicon(rows)
+    # Part 0 calibrates.
+    part = rows.index % PARTS
+    learned = rows[part > 0]
+    lexicon = learn_lexicon(learned)
     spark = labelled.sparkSession
-    measured = pd.DataFrame(list(map(FeatureReader(lexicon), rows["text"])),
-                            columns=[f"__{name}" for name in FEATURES])
-    measured["label"], measured["third"] = rows["label"], third
+    measured = pd.concat([
+        _measured(rows[part == at], learn_lexicon(learned[part[part > 0] != at]) if at else lexicon)
+        for at in range(PARTS)])
+    measured["calibrates"] = measured.index % PARTS == 0
     sample = VectorAssembler(inputCols=[f"__{name}" for name in FEATURES],
                              outputCol="__features").transform(
-        spark.createDataFrame(measured).coalesce(1)).select("__features", "label", "third").cache()
+        spark.createDataFrame(measured).coalesce(1)).select("__features", "label", "calibrates").cache()
     learner = GBTClassifier(featuresCol="__features", labelCol="label", predictionCol="__class",
                             maxDepth=3, maxIter=15, stepSize=0.3, seed=seed)
     learner.setRawPredictionCol("__raw").setProbabilityCol("__probability")
-    trees = learner.fit(sample.where("NOT third"))
+    trees = learner.fit(sample.where("NOT calibrates"))
     calibration = IsotonicRegression(featuresCol="__margin", labelCol="label",
                                      predictionCol="__score").fit(
-        _margins(trees, sample.where("third")))
+        _margins(trees, sample.where("calibrates")))
     sample.unpersist()
     return ToxicityModel(lexicon, trees, calibration)

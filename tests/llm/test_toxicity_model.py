@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import random
 
-from starmart.llm.toxicity_model import FEATURES, FeatureReader, train_toxicity_model
+from starmart.llm import toxicity_model
+from starmart.llm.toxicity_model import (
+    FEATURES,
+    FeatureReader,
+    learn_lexicon,
+    train_toxicity_model,
+)
 
 INSULTS = ["zorgface", "blurgh", "snarfling"]
 
@@ -33,6 +39,19 @@ def test_held_out_texts_and_odd_rows(spark):
     assert sum((row.toxicity >= 0.3) == (row.toxic == 1) for row in found) >= 0.97 * len(found)
 
 
+def test_texts_that_calibrate_do_not_reach_the_lexicon(spark, monkeypatch):
+    seen = []
+
+    def learn(rows):
+        seen.append(set(rows["text"]))
+        return learn_lexicon(rows)
+
+    monkeypatch.setattr(toxicity_model, "learn_lexicon", learn)
+    rows = list(texts(1, 500))
+    train_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    assert len({text for text, _ in rows} - set.union(*seen)) == 167
+
+
 def test_labels_that_are_all_alike_give_their_share(spark):
     df = spark.createDataFrame([("a b", 1), ("c", 1)], "text string, toxic int")
     assert [row.toxicity for row in train_toxicity_model(df).score(df).collect()] == [1.0, 1.0]
