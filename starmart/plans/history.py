@@ -1,12 +1,23 @@
-"""The history of arrival records: every version with the days it was current."""
+"""The history of arrival records: every version with the days it was current.
+
+It also tells what was known of the arrivals on a past day.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.refresh import extract_months, merge_by_range
-from starmart.plans.staging import stage_arrivals, version_order, with_staging
+from starmart.plans.staging import (
+    CURRENT_ARRIVALS_SQL,
+    stage_arrivals,
+    staged_arrivals,
+    version_order,
+    with_staging,
+)
 from starmart.session import run_dir
 from starmart.sources.raw import read_raw
 from starmart.sources.tables import read_table, write_table
@@ -64,6 +75,58 @@ def arrival_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_history(spark, root)
 
 
+# The last day of each month of 2016.
+MONTH_ENDS = tuple(dt.date(2016 + month // 12, month % 12 + 1, 1) - dt.timedelta(1)
+                   for month in range(1, 13))
+DAY_ZERO = dt.date(1960, 1, 1)
+
+
+def arrivals_as_known(staged: DataFrame,
+                      report_days: tuple[dt.date, ...] = MONTH_ENDS) -> DataFrame:
+    """Arrivals and departures per state up to each report day: as known then, and as known now.
+
+    A record is known from the day it was filed until a newer one of the same cicid is.
+    Days become places in the list of report days, and equal records are counted
+    before any of them is repeated for each report day.  Rows without a cicid or a
+    readable day are left out; a null date has not happened.
+    """
+    ordered = sorted(set(report_days))
+    numbers = F.array(*[F.lit((day - DAY_ZERO).days) for day in ordered]).cast("array<int>")
+
+    def place(day):
+        """How many report days come before ``day``: the first that sees it; all for null."""
+        return F.when(day.isNull(), len(ordered)).otherwise(
+            F.size(F.filter(numbers, lambda report: report < day)))
+
+    filed = F.date_diff(F.try_to_date(F.col("dtadfile"), "yyyyMMdd"), F.lit(DAY_ZERO))
+    # Both steps below then work within the same partitions.
+    newest = (staged.where(F.col("cicid").isNotNull() & filed.isNotNull()).repartition("cicid")
+              .groupBy("cicid", filed.alias("filed")).agg(F.max(version_order(staged)).alias("v")))
+    replaced = F.lead("filed").over(Window.partitionBy("cicid").orderBy("filed"))
+    counted = newest.select(
+        F.col("v.i94addr").alias("i94addr"), place(F.col("filed")).alias("known"),
+        place(replaced).alias("replaced"), replaced.isNull().alias("newest"),
+        place(F.col("v.arrdate")).alias("arrived"), place(F.col("v.depdate")).alias("departed"),
+    ).groupBy("i94addr", "known", "replaced", "newest", "arrived", "departed").count()
+    days = F.array(*[F.lit(day) for day in ordered]).cast("array<date>")
+    reports = counted.select("*", F.posexplode(days).alias("at", "report_day")).where(
+        "arrived <= at AND (newest OR known <= at AND at < replaced)")
+
+    def total(condition):
+        return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
+
+    return reports.groupBy("report_day", "i94addr").agg(
+        total("known <= at AND at < replaced").alias("arrivals_known"),
+        total("known <= at AND at < replaced AND departed <= at").alias("departures_known"),
+        total("newest").alias("arrivals_now"),
+        total("newest AND departed <= at").alias("departures_now"))
+
+
+def arrivals_as_known_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per state as known at each month's end of 2016, beside today's figures."""
+    return arrivals_as_known(staged_arrivals(spark, source_dir))
+
+
 # Reference SQL (DuckDB) over the raw tables.
 ARRIVAL_HISTORY_SQL = with_staging("""
 SELECT cicid, filed AS valid_from,
@@ -88,3 +151,25 @@ FROM (SELECT *, row_number() OVER w AS n, lag(i94port) OVER w AS p1, lag(i94addr
 WHERE n = 1 OR i94port IS DISTINCT FROM p1 OR i94addr IS DISTINCT FROM p2
    OR dtaddto IS DISTINCT FROM p3 OR depdate IS DISTINCT FROM p4 OR matflag IS DISTINCT FROM p5
 """)
+
+
+def _versions_sql(day: dt.date, known_by: str, is_known: int) -> str:
+    filed = "CAST(try_strptime(dtadfile, '%Y%m%d') AS DATE)"
+    newest = CURRENT_ARRIVALS_SQL.replace("WHERE cicid IS NOT NULL",
+                                          f"WHERE cicid IS NOT NULL AND {filed} <= DATE '{known_by}'")
+    return (f"SELECT DATE '{day}' AS report_day, i94addr, {is_known} AS known, "
+            f"coalesce(depdate <= {(day - DAY_ZERO).days}, false) AS departed "
+            f"FROM ({newest}) v WHERE arrdate <= {(day - DAY_ZERO).days}")
+
+
+# The newest versions are chosen anew for each report day.
+ARRIVALS_AS_KNOWN_SQL = with_staging(f"""
+SELECT report_day, i94addr,
+       count(*) FILTER (WHERE known = 1) AS arrivals_known,
+       count(*) FILTER (WHERE known = 1 AND departed) AS departures_known,
+       count(*) FILTER (WHERE known = 0) AS arrivals_now,
+       count(*) FILTER (WHERE known = 0 AND departed) AS departures_now
+FROM ({" UNION ALL ".join(_versions_sql(day, known_by, is_known) for day in MONTH_ENDS
+                          for known_by, is_known in ((str(day), 1), ("9999-12-31", 0)))}) r
+GROUP BY report_day, i94addr
+""")

@@ -14,6 +14,7 @@ from tests.support import assert_matches_sql, normalized
 CASES = [
     (visits.visitors_present_daily_job, visits.VISITORS_PRESENT_DAILY_SQL),
     (history.arrival_history_job, history.ARRIVAL_HISTORY_SQL),
+    (history.arrivals_as_known_job, history.ARRIVALS_AS_KNOWN_SQL),
     (destinations.climate_state_affinity_job, destinations.CLIMATE_STATE_AFFINITY_SQL),
 ]
 
@@ -56,3 +57,15 @@ def test_history_does_not_depend_on_the_order_of_loads(spark, small_dir):
             history.merge_into_history(spark, staged.where(f"i94mon BETWEEN {low} AND {high}"), root)
         results.append(normalized(history.read_history(spark, root).collect()))
     assert results[0] == results[1]
+
+
+def test_later_records_change_only_what_is_known_now(spark, small_dir):
+    staged = history.staged_arrivals(spark, small_dir).cache()
+    day = dt.date(2016, 6, 30)
+    known = ["i94addr", "arrivals_known", "departures_known"]
+    before = history.arrivals_as_known(staged.where("dtadfile <= '20160630'"), (day,))
+    after = history.arrivals_as_known(staged.union(staged), (day, day))
+    assert normalized(before.select(known).collect()) == normalized(
+        after.where("arrivals_known > 0").select(known).collect())
+    assert before.where("arrivals_known <> arrivals_now").isEmpty()
+    assert history.arrivals_as_known(staged.limit(0)).isEmpty()
