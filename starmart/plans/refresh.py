@@ -1,7 +1,9 @@
 """Incremental loads: the current-arrivals table and the monthly star refresh.
 
 Both are built to be rerun safely.  The current table is stored by cicid
-range, and a merge rewrites only the ranges its rows fall in.  The monthly
+range, and a merge rewrites only the ranges its rows fall in.  Extracts that follow one
+another are added beside the table and merged when it is next read, so that ranges are not
+rewritten for each of them.  The monthly
 refresh appends only unseen dimension
 members (their hashed ids never change) and replaces exactly the folder of one
 fact month.
@@ -54,8 +56,9 @@ def merge_by_range(spark: SparkSession, batch: DataFrame, root: str, name: str,
         touched = rows.select(bucket.alias("cicid_range")).distinct()
         affected = stored.join(touched, "cicid_range", "left_semi")
         rows = affected.select(*rows.columns).unionByName(rows)
-    # One task per range writes one file.
-    write_table(combine(rows).withColumn("cicid_range", bucket).repartition("cicid_range"), root,
+    # Sorted by cicid among the tasks, the rows need no further shuffle, neither to be
+    # combined nor to be stored in few files per range.
+    write_table(combine(rows.repartitionByRange("cicid")).withColumn("cicid_range", bucket), root,
                 f"{name}_merge", partition_by=("cicid_range",))
     write_table(spark.range(1), root, f"{name}_pending")
     _finish_merge(spark, root, name)
@@ -68,21 +71,40 @@ def _finish_merge(spark: SparkSession, root: str, name: str) -> None:
         return
     merged = read_table(spark, root, f"{name}_merge")
     if not merged.isEmpty():
-        write_table(merged.repartition("cicid_range"), root, name,
-                    partition_by=("cicid_range",), replace_partitions=True)
+        write_table(merged, root, name, partition_by=("cicid_range",), replace_partitions=True)
     write_table(spark.range(0), root, f"{name}_pending")
 
 
+def add_rows(batch: DataFrame, root: str, name: str) -> None:
+    """Store ``batch`` beside table ``name``; ``merge_added`` merges it.
+
+    This costs as much as the batch is long, however long the table is.  A batch that is
+    added again after a stop changes nothing, since merging its rows twice doesn't.
+    """
+    append_table(batch.where(F.col("cicid").isNotNull()), root, f"{name}_added")
+
+
+def merge_added(spark: SparkSession, root: str, name: str,
+                combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge all rows added since the last merge into table ``name``."""
+    added = stored_or_none(spark, root, f"{name}_added")
+    if added is None or added.isEmpty():
+        return
+    merge_by_range(spark, added, root, name, combine)
+    write_table(spark.createDataFrame([], added.schema), root, f"{name}_added")
+
+
 def read_current(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """The stored current table without its storage-only range column."""
+    """The current table, with all rows added so far, without its storage-only range column."""
+    merge_added(spark, root, "current", current_arrivals)
     return read_table(spark, root, "current").select(*columns)
 
 
 def upsert_months(spark: SparkSession, staged: DataFrame, root: str,
                   months: list[int | None]) -> DataFrame:
-    """Merge ``staged`` into the current table one extract month at a time."""
+    """Load ``staged`` into the current table one extract month at a time."""
     for month in months:
-        merge_into_current(spark, staged.where(F.col("i94mon").eqNullSafe(month)), root)
+        add_rows(staged.where(F.col("i94mon").eqNullSafe(month)), root, "current")
     return read_current(spark, root, staged.columns)
 
 
@@ -95,8 +117,8 @@ def arrivals_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every extract month of the raw arrivals into a stored current table."""
     root = run_dir(spark, "upsert")
     staged = stage_arrivals(read_raw(spark, source_dir, "arrivals"))
-    write_table(staged, root, "staged_arrivals", partition_by=("i94mon",))
-    stored = read_table(spark, root, "staged_arrivals").select(*staged.columns)
+    write_table(staged, root, "staged_arrivals")
+    stored = read_table(spark, root, "staged_arrivals")
     return upsert_months(spark, stored, root, extract_months(stored))
 
 

@@ -67,6 +67,24 @@ def test_merge_rewrites_only_touched_ranges(spark):
                    (2_000_005, 1, "20160101", None)]
 
 
+def test_months_are_merged_together_when_the_table_is_read(spark, monkeypatch):
+    columns = "cicid bigint, i94mon int, dtadfile string, depdate int"
+    root = run_dir(spark, "test-added")
+    rows = spark.createDataFrame([(5, month, f"2016{month:02d}01", month) for month in range(1, 7)],
+                                 columns)
+    merged = []
+
+    def write(df, folder, name, **options):
+        merged.append(name)
+        return write_table(df, folder, name, **options)
+
+    monkeypatch.setattr(refresh, "write_table", write)
+    for _ in range(2):
+        current = refresh.upsert_months(spark, rows, root, [*range(1, 7)])
+        assert [tuple(row) for row in current.collect()] == [(5, 6, "20160601", 6)]
+    assert merged.count("current") == 2
+
+
 def test_a_merge_stopped_while_replacing_loses_nothing(spark, monkeypatch):
     columns = "cicid bigint, i94mon int, dtadfile string, depdate int"
     root = run_dir(spark, "test-stop")
