@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.plans.refresh import extract_months, merge_by_range
+from starmart.plans.refresh import add_rows, extract_months, merge_added
 from starmart.plans.staging import (
     CURRENT_ARRIVALS_SQL,
     stage_arrivals,
@@ -49,17 +49,18 @@ def dated_records(rows: DataFrame) -> DataFrame:
 
 
 def merge_into_history(spark: SparkSession, batch: DataFrame, root: str) -> None:
-    """Merge staged rows into the history stored below ``root``.
+    """Add staged rows to the history stored below ``root``, which merges them when it is read.
 
     A newer version closes the one before it.  Rows that came late, or come
     again, give the same history as rows loaded once and in order, since a row is
     stored for each day a record was filed.
     """
-    merge_by_range(spark, batch, root, "history", dated_records)
+    add_rows(batch, root, "history")
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """One row per version of each record: when it was current, and its tracked columns."""
+    merge_added(spark, root, "history", dated_records)
     return read_table(spark, root, "history").where("starts_version").select(
         "cicid", F.col("filed").alias("valid_from"), "valid_to", *TRACKED)
 
@@ -68,8 +69,8 @@ def arrival_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge every extract month of the raw arrivals into a stored history."""
     root = run_dir(spark, "history")
     staged = stage_arrivals(read_raw(spark, source_dir, "arrivals"))
-    write_table(staged, root, "staged_arrivals", partition_by=("i94mon",))
-    stored = read_table(spark, root, "staged_arrivals").select(*staged.columns)
+    write_table(staged, root, "staged_arrivals")
+    stored = read_table(spark, root, "staged_arrivals")
     for month in extract_months(stored):
         merge_into_history(spark, stored.where(F.col("i94mon").eqNullSafe(month)), root)
     return read_history(spark, root)
