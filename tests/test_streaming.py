@@ -50,3 +50,13 @@ def test_stream_jobs_resume_after_stop(spark, landing):
     assert_matches_sql(counts, source, ingest.STREAM_PORT_DAILY_COUNTS_SQL)
     assert_matches_sql(current, source, CURRENT_ARRIVALS_TABLE_SQL)
     assert STAGED_ARRIVALS_SQL
+
+
+def test_small_files_are_read_together(spark, landing):
+    source, root, parts = landing
+    path = _land(spark, root, 0, 6)
+    out = run_dir(spark, "test-stream-batches")
+    counts = ingest.stream_port_daily_counts(spark, path, out)
+    assert_matches_sql(counts, source, ingest.STREAM_PORT_DAILY_COUNTS_SQL)
+    assert [name for name in os.listdir(f"{out}/_checkpoint/port_daily_counts/commits")
+            if not name.startswith(".")] == ["0"]
