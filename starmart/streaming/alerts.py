@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.plans.refresh import merge_by_range
+from starmart.plans.refresh import add_rows, merge_added
 from starmart.plans.staging import version_order, with_staging
 from starmart.session import run_dir, table_path
 from starmart.sources.tables import read_table
@@ -53,7 +53,8 @@ def overdue_records(rows: DataFrame) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The alerts raised up to the latest filing day among the stored records."""
+    """The alerts raised up to the latest filing day among all records added so far."""
+    merge_added(spark, root, "alert_records", overdue_records)
     records = read_table(spark, root, "alert_records")
     today = records.agg(F.max("filed").alias("today"))
     return records.where("raised_on IS NOT NULL").crossJoin(F.broadcast(today)).where(
@@ -61,17 +62,18 @@ def read_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_overstay_alerts(spark: SparkSession, landing: str, root: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     """Keep the alerts below ``root`` current as extract rows stream in from ``landing``.
 
-    Each batch is merged into the stored records, one per cicid and filing day, and touches
-    only the cicid ranges it has rows for.  A merge gives the same table when it is
-    repeated, so a stop at any point loses and repeats nothing.  Returns the alerts.
+    Each batch is added to the stored records, which are merged to one per cicid and filing
+    day when the alerts are read; only the cicid ranges with new rows are touched.  A row
+    merged twice changes nothing, so a stop at any point loses and repeats nothing.
+    Returns the alerts.
     """
     rows = staged_stream(spark, landing, files_per_batch)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_by_range(spark, batch, root, "alert_records", overdue_records)
+        add_rows(batch, root, "alert_records")
 
     _run(rows.writeStream.foreachBatch(store), table_path(root, "_checkpoint/alerts"))
     return read_alerts(spark, root)
