@@ -178,7 +178,9 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, vec_id:
             for one in batch.itertuples(index=False):
                 yield _answer(one, k)
 
-    found = graphs.join(everywhere, "shard").drop("block").mapInPandas(
+    # Every shard gets a copy of each block.  Copies must not be broadcast, since they would
+    # all pass through the driver.
+    found = graphs.join(everywhere.hint("merge"), "shard").drop("block").mapInPandas(
         search, "query_id bigint, vec_id bigint, score double").groupBy("query_id", "vec_id").agg(
         F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

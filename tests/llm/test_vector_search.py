@@ -52,3 +52,10 @@ def test_odd_vectors_take_no_part(spark):
     assert sorted(map(tuple, found)) == [(0, 1, 1), (0, 2, 7), (1, 1, 0), (1, 2, 7),
                                          (7, 1, 0), (7, 2, 1)]
     assert nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_query_copies_are_not_broadcast(spark):
+    df = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(100)],
+                               "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(df, df.where("vec_id % 50 = 0"))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
