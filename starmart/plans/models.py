@@ -57,8 +57,8 @@ def departure_features(current: DataFrame) -> DataFrame:
 
 def departure_pipeline() -> Pipeline:
     """Index and encode categories, assemble features, fit a logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep")
-                for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_i" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL],
                             outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + NUMERIC,
@@ -66,7 +66,7 @@ def departure_pipeline() -> Pipeline:
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, scaler, model])
 
 
 def departure_record_model(current: DataFrame, root: str,
@@ -75,9 +75,11 @@ def departure_record_model(current: DataFrame, root: str,
     """Train on the earlier extract months, store the model, score the later ones.
 
     Returns the stored scored rows: cicid and the probability that a
-    departure gets recorded.
+    departure gets recorded.  The features are stored first, since each step of the
+    training reads them again.
     """
-    features = departure_features(current)
+    write_table(departure_features(current), root, "departure_features")
+    features = read_table(current.sparkSession, root, "departure_features")
     train = features.where(F.col("i94mon").between(*train_months))
     score = features.where(F.col("i94mon").between(*score_months))
     model = departure_pipeline().fit(train)

@@ -41,6 +41,13 @@ def test_departure_model_scores_held_out_months(spark, data_dir):
     assert _auc(pairs) >= 0.60
 
 
+def test_departure_model_reads_stored_features(spark, small_dir):
+    root = run_dir(spark, "test-features")
+    current = current_arrivals(stage_arrivals(read_raw(spark, small_dir, "arrivals")))
+    models.departure_record_model(current, root)
+    assert spark.read.parquet(f"{root}/departure_features").count() == current.count()
+
+
 def test_departure_features_tell_long_stays_apart(spark, small_dir):
     current = current_arrivals(stage_arrivals(read_raw(spark, small_dir, "arrivals")))
     row = current.where("arrdate IS NOT NULL").limit(1)
