@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import sas_date
-from starmart.plans.refresh import CICID_RANGE_WIDTH
+from starmart.operators.lookups import sized_broadcast
 from starmart.plans.staging import current_arrivals, stage_arrivals, with_staging
 from starmart.session import run_dir
 from starmart.sources.raw import read_raw
@@ -45,23 +45,26 @@ def _counted(current: DataFrame, sign: int) -> DataFrame:
 def load_records(spark: SparkSession, records: DataFrame, root: str) -> None:
     """Fold staged ``records``, usually of one filing day, into the totals below ``root``.
 
-    Only the stored records whose cicid range the new ones touch are read, and only the
-    totals of arrival months that change are replaced.  Records and totals change
-    together: a load that stopped is finished or dropped by the next one.
+    Each load stores its own records and leaves those of earlier loads as they are; only
+    the totals of arrival months that change are replaced.  The list of finished loads and
+    the totals change together: a load that stopped is finished or dropped by the next one.
     """
     finish_replacing(spark, root, "dashboard")
-    columns = records.columns
-    bucket = F.floor(F.col("cicid") / CICID_RANGE_WIDTH).cast("bigint")
-    new = records.where(F.col("cicid").isNotNull())
-    known = stored_or_none(spark, root, "dashboard_records")
-    before = others = new.limit(0)
-    if known is not None:
-        touched = new.select(bucket.alias("cicid_range")).distinct()
-        nearby = known.join(touched, "cicid_range", "left_semi").select(*columns)
-        loaded = new.select("cicid").distinct()
-        before = nearby.join(loaded, "cicid", "left_semi")
-        others = nearby.join(loaded, "cicid", "left_anti")
-    after = current_arrivals(before.unionByName(new))
+    finished = stored_or_none(spark, root, "dashboard_loads")
+    number = finished.count() if finished is not None else 0
+    # Versions are compared only after their shuffle, since most cicids come once.
+    write_table(current_arrivals(records.repartition("cicid")), root,
+                f"dashboard_records/load={number}")
+    new = read_table(spark, root, f"dashboard_records/load={number}")
+    before, after = new.limit(0), new
+    if number:
+        known = read_table(spark, root, "dashboard_records").where(F.col("load") < number)
+        loaded = sized_broadcast(new.select("cicid"))
+        # Stored first, since the earlier versions are needed twice.
+        write_table(current_arrivals(known.select(*new.columns).join(loaded, "cicid", "left_semi")),
+                    root, "dashboard_before")
+        before = read_table(spark, root, "dashboard_before")
+        after = current_arrivals(before.unionByName(new))
 
     changes = _counted(before, -1).unionByName(_counted(after, 1)).groupBy(*KEYS).agg(
         F.sum("arrivals").alias("arrivals"), F.sum("departed").alias("departed")).where(
@@ -78,9 +81,9 @@ def load_records(spark: SparkSession, records: DataFrame, root: str) -> None:
             months, "arrival_month", "left_semi"))
     changed = changes.groupBy(*KEYS, "arrival_month").agg(
         F.sum("arrivals").alias("arrivals"), F.sum("departed").alias("departed"))
+    load = spark.createDataFrame([(number, new.count())], "load int, cicids bigint")
     replace_together(spark, root, "dashboard", {
-        "dashboard_records": (after.unionByName(others).withColumn("cicid_range", bucket), "cicid_range"),
-        "dashboard_totals": (changed, "arrival_month")})
+        "dashboard_totals": (changed, "arrival_month"), "dashboard_loads": (load, "load")})
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:

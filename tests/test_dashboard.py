@@ -54,6 +54,15 @@ def test_each_load_gives_the_totals_of_all_rows_loaded(spark, records):
     assert rows_of(dashboard.read_totals(spark, root)) == before
 
 
+def test_a_load_leaves_the_stored_records_of_earlier_loads(spark, records):
+    """A day's load must not cost as much as the whole history."""
+    root = run_dir(spark, "kept")
+    dashboard.load_records(spark, records.where("i94mon = 1"), root)
+    stored = set(tables.read_table(spark, root, "dashboard_records").inputFiles())
+    dashboard.load_records(spark, records.where("i94mon = 2"), root)
+    assert stored < set(tables.read_table(spark, root, "dashboard_records").inputFiles())
+
+
 @pytest.mark.parametrize("writes", [3, 5, 6, 7])
 def test_a_load_that_stops_can_be_repeated(spark, records, monkeypatch, writes):
     """Stop the second load at one of its writes; the next run still counts once."""
