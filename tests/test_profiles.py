@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pyarrow as pa
 import pytest
 
 from starmart.operators import profiling
@@ -63,6 +64,16 @@ def test_edge_cases_of_counting(spark):
     assert bad == {"a": 0, "b": 3}
 
 
+def test_a_task_hands_on_only_its_smallest_values():
+    batches = [pa.record_batch({"a": [(at * 7 + start) % 1000 for at in range(1000)],
+                                "b": [None, "\U0001f600", "\uffee", "x"] * 250})
+               for start in (5, 0)]
+    found = [batch.to_pydict() for batch in profiling._smallest(iter(batches), 3)]
+    assert [(each["position"], each["l"], each["s"]) for each in found] == [
+        ([1] * 3, [0, 1, 2], [None] * 3),
+        ([2] * 3, [None] * 3, ["x", "\uffee", "\U0001f600"])]
+
+
 def test_sparse_threshold(spark):
     rows = [(None if i < 8 else 1, None if i < 9 else 1, None) for i in range(10)]
     df = spark.createDataFrame(rows, "a int, b int, c int")
