@@ -60,3 +60,15 @@ def test_small_files_are_read_together(spark, landing):
     assert_matches_sql(counts, source, ingest.STREAM_PORT_DAILY_COUNTS_SQL)
     assert [name for name in os.listdir(f"{out}/_checkpoint/port_daily_counts/commits")
             if not name.startswith(".")] == ["0"]
+
+
+def test_state_keys_are_not_counted(spark):
+    """Counting them would read the state once more for each key written."""
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    spark.conf.unset(setting)
+    ingest._use_disk_state(spark)
+    assert spark.conf.get(setting) == "false"
+    spark.conf.set(setting, "true")
+    ingest._use_disk_state(spark)
+    assert spark.conf.get(setting) == "true"
+    spark.conf.unset(setting)
