@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans.staging import CURRENT_ARRIVALS_TABLE_SQL, STAGED_ARRIVALS_SQL, with_staging
 from starmart.session import run_dir
-from starmart.sources.raw import read_raw
+from starmart.sources.raw import raw_schema, read_raw
 from starmart.streaming import ingest
 from tests.support import assert_matches_sql
 
@@ -72,3 +74,31 @@ def test_state_keys_are_not_counted(spark):
     ingest._use_disk_state(spark)
     assert spark.conf.get(setting) == "true"
     spark.conf.unset(setting)
+
+
+def _raw_file(spark, name, rows):
+    """A raw extract with only the given columns filled."""
+    root = run_dir(spark, name)
+    given = spark.createDataFrame(rows, "cicid bigint, fltno string, airline string, gender string")
+    given.select(*[F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in raw_schema("arrivals")]).coalesce(1).write.parquet(f"{root}/raw")
+    return root
+
+
+def test_rows_that_differ_only_in_where_a_null_is_are_kept(spark):
+    rows = [(1, "A", None, None), (1, None, "A", None), (1, None, None, "A"), (1, "A", "", None),
+            (None, "A", None, None), (None, "A", None, None), (1, "A", None, None)]
+    root = _raw_file(spark, "test-stream-nulls", rows)
+    kept = ingest.stream_arrivals_ingest(spark, f"{root}/raw", root)
+    found = [tuple(row) for row in kept.select("cicid", "fltno", "airline", "gender").collect()]
+    assert sorted(found, key=str) == sorted(set(rows), key=str)
+
+
+def test_state_of_seen_rows_is_smaller_than_the_rows(spark):
+    """Long texts, made up for the test, are not kept in the state."""
+    texts = [random.Random(number).randbytes(50_000).hex() for number in range(100)]
+    root = _raw_file(spark, "test-stream-state", [(n, text, None, None) for n, text in enumerate(texts)])
+    assert ingest.stream_arrivals_ingest(spark, f"{root}/raw", root).count() == 100
+    sizes = [os.path.getsize(os.path.join(folder, name))
+             for folder, _, names in os.walk(f"{root}/_checkpoint/ingest/state") for name in names]
+    assert sum(sizes) < 1_000_000
