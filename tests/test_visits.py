@@ -8,6 +8,7 @@ import os
 import pytest
 
 from starmart.plans import destinations, history, visits
+from starmart.plans.staging import current_arrivals_of
 from starmart.session import run_dir
 from tests.support import assert_matches_sql, normalized
 
@@ -69,3 +70,10 @@ def test_later_records_change_only_what_is_known_now(spark, small_dir):
         after.where("arrivals_known > 0").select(known).collect())
     assert before.where("arrivals_known <> arrivals_now").isEmpty()
     assert history.arrivals_as_known(staged.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("job, shuffles", [(current_arrivals_of, 1)])
+def test_raw_rows_are_shuffled_once(spark, small_dir, job, shuffles):
+    """Repeats need no shuffle of their own."""
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == shuffles
