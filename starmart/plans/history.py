@@ -14,7 +14,7 @@ from starmart.plans.refresh import add_rows, extract_months, merge_added
 from starmart.plans.staging import (
     CURRENT_ARRIVALS_SQL,
     stage_arrivals,
-    staged_arrivals,
+    typed_arrivals_job,
     version_order,
     with_staging,
 )
@@ -124,8 +124,11 @@ def arrivals_as_known(staged: DataFrame,
 
 
 def arrivals_as_known_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Arrivals per state as known at each month's end of 2016, beside today's figures."""
-    return arrivals_as_known(staged_arrivals(spark, source_dir))
+    """Arrivals per state as known at each month's end of 2016, beside today's figures.
+
+    Repeated rows don't matter to the newest versions, so they are not looked for first.
+    """
+    return arrivals_as_known(typed_arrivals_job(spark, source_dir))
 
 
 # Reference SQL (DuckDB) over the raw tables.

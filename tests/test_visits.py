@@ -61,7 +61,7 @@ def test_history_does_not_depend_on_the_order_of_loads(spark, small_dir):
 
 
 def test_later_records_change_only_what_is_known_now(spark, small_dir):
-    staged = history.staged_arrivals(spark, small_dir).cache()
+    staged = history.stage_arrivals(history.read_raw(spark, small_dir, "arrivals")).cache()
     day = dt.date(2016, 6, 30)
     known = ["i94addr", "arrivals_known", "departures_known"]
     before = history.arrivals_as_known(staged.where("dtadfile <= '20160630'"), (day,))
@@ -72,8 +72,9 @@ def test_later_records_change_only_what_is_known_now(spark, small_dir):
     assert history.arrivals_as_known(staged.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize("job, shuffles", [(current_arrivals_of, 1)])
+@pytest.mark.parametrize("job, shuffles", [(current_arrivals_of, 1),
+                                           (history.arrivals_as_known_job, 3)])
 def test_raw_rows_are_shuffled_once(spark, small_dir, job, shuffles):
-    """Repeats need no shuffle of their own."""
+    """Repeats need no shuffle of their own; the other two are of counted groups."""
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == shuffles
