@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.lookups import sized_broadcast
 from starmart.plans.codes import COUNTRY_LIST, code_list_entries, latest_entries
 from starmart.plans.star import star_schema_build
 from starmart.session import table_path
@@ -39,12 +40,17 @@ def read_source_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def described_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored fact row with the attributes that its keys point to; null where a key is."""
+    """Every stored fact row with the attributes that its keys point to; null where a key is.
+
+    Of the airports, which are many, only those that arrivals point to are looked up, so
+    that they can be broadcast and the fact needs no shuffle.
+    """
     members = {name: read_table(spark, root, name) for name in
                ("airport", "country", "temperature", "migrant", "status", "visa", "time")}
     rows = read_table(spark, root, "immigration")
-    rows = rows.join(members["airport"].select("ident", F.col("name").alias("airport_name")),
-                     "ident", "left")
+    ports = sized_broadcast(rows.select("ident").distinct())
+    airports = members["airport"].select("ident", F.col("name").alias("airport_name"))
+    rows = rows.join(sized_broadcast(airports.join(ports, "ident", "left_semi")), "ident", "left")
     rows = rows.join(members["temperature"].select(
         "temperature_id", F.col("average_temperature").alias("home_temperature")),
         "temperature_id", "left")
