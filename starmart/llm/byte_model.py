@@ -6,10 +6,11 @@ byte is predicted from the longest context that the trie knows; one that never f
 it costs an escape to the next shorter context, where the bytes already ruled out take
 no part.  Below the empty context all bytes are equally likely.
 
-The counts cover all training texts.  A trie node stays if it holds at least one in
-``2 ** SHARE_BITS`` of all counted bytes, so each of the six orders has at most
-``2 ** SHARE_BITS`` nodes, however large the corpus is, and the model can be broadcast.
-What the nodes that went had counted adds to the escapes.
+The counts cover all training texts.  Contexts before at least one in ``2 ** SHARE_BITS``
+of all counted bytes are broadcast, each with all that follows it.  Every shorter end of such
+a context is at least as frequent, so the broadcast part gives exact probabilities.  There are
+at most ``2 ** SHARE_BITS`` of these contexts of each length, however large the corpus is.
+The few bytes after other contexts meet their probabilities in a join.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.word_bytes import Words, binary_values, split_words, text_slices
 from starmart.session import run_dir
 
 ORDER = 5
+# Contexts are dealt to tasks by their nearest NEAR bytes.
+NEAR = 3
 SHARE_BITS = 21
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Neither byte occurs in UTF-8.  START fills the context before a text; as a word of
@@ -101,17 +104,30 @@ class ByteModel:
     ruled_out: list[np.ndarray]   # the same for the next shorter context, less what followed here
     unseen: float                 # log10 probability of a byte below the empty context
 
-    def score(self, words: Words, block: int = 1 << 20) -> np.ndarray:
-        """log10 probability of each text."""
+    def score(self, words: Words, block: int = 1 << 20,
+              missing: list[tuple[np.ndarray, np.ndarray]] | None = None) -> np.ndarray:
+        """log10 probability of each text.
+
+        ``missing`` receives the places and runs of the bytes whose longest context the model
+        lacks; they then add nothing here.  Without it, shorter contexts predict them.
+        """
         costs = np.zeros(len(words.data))
         for start in range(0, len(words.data) - ORDER, block):
             runs = _runs(words.data[start:start + block + ORDER])
-            costs[start + ORDER:start + ORDER + len(runs)] = self._costs(runs)
+            part = self._costs(runs, missing is None)
+            if missing is not None:
+                at = np.flatnonzero(np.isnan(part))
+                missing.append((at + start + ORDER, runs[at]))
+                part[at] = 0
+            costs[start + ORDER:start + ORDER + len(runs)] = part
         ends = words.starts[words.bounds]
         return np.add.reduceat(costs, ends[:-1]) if len(ends) > 1 else np.zeros(0)
 
-    def _costs(self, runs: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each run; 0 for the marks before a text."""
+    def _costs(self, runs: np.ndarray, whole: bool = True) -> np.ndarray:
+        """log10 probability of the last byte of each run; 0 for the marks before a text.
+
+        Unless the model is ``whole``, a byte after an unknown longest context gets NaN.
+        """
         costs = np.zeros(len(runs))
         left = np.flatnonzero(runs >> np.uint64(8 * ORDER) != START)
         longer = np.full(len(left), -1)   # the context just escaped from, if it was known
@@ -124,6 +140,11 @@ class ByteModel:
                 left, context, longer = left[~found], context[~found], longer[~found]
                 found, at = found[~found], at[~found]
             known, node = _find(self.contexts[order], context)
+            if order == ORDER and not whole:
+                costs[left[~known]] = np.nan
+                left, longer, found, at, node = (
+                    part[known] for part in (left, longer, found, at, node))
+                known = known[known]
             weight = np.zeros((len(left), 2))
             weight[known] = self.totals[order][node[known]]
             inner = longer >= 0
@@ -151,56 +172,95 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def build_model(counted: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
-    """The model of the sorted runs and counts of each order, shortest first."""
+    """The model of the sorted runs and counts of each order, shortest first.
+
+    Each context comes with all that follows it and with all its shorter ends.
+    """
     runs = [keys for keys, _ in counted]
     contexts, totals, ruled_out = [], [], []
-    sums, sizes, spare = [], [], []   # per context: counts and kinds of what followed; the rest
+    sums, sizes = [], []   # per context: counts and kinds of what followed
     for order, (keys, counts) in enumerate(counted):
         nodes, inverse = np.unique(keys & np.uint64((1 << 8 * order) - 1), return_inverse=True)
         total = np.bincount(inverse, counts, len(nodes))
         kinds = np.bincount(inverse, minlength=len(nodes)).astype(float)
-        seen = total.copy()
-        if order:
-            found, at = _find(runs[order - 1], nodes)
-            seen[found] = np.maximum(counted[order - 1][1][at[found]], total[found])
         contexts.append(nodes)
         sums.append(total)
         sizes.append(kinds)
-        spare.append(seen - total)
-        escape = kinds + spare[order]
-        totals.append(np.log10(np.stack([total + escape, escape / (total + escape)], axis=1)))
+        totals.append(np.log10(np.stack([total + kinds, kinds / (total + kinds)], axis=1)))
         less = np.zeros((len(nodes), 2))
         if order and len(nodes):
             parent = np.searchsorted(contexts[order - 1], nodes >> np.uint64(8))
             same = np.searchsorted(runs[order - 1], keys >> np.uint64(8))
             taken = np.bincount(inverse, counted[order - 1][1][same], len(nodes))
-            escape = sizes[order - 1][parent] - kinds + spare[order - 1][parent]
+            escape = sizes[order - 1][parent] - kinds
             rest = sums[order - 1][parent] - taken + escape
             some = escape > 0   # otherwise nothing is left to tell apart: a certain escape
             less[some] = np.log10(np.stack([rest[some], escape[some] / rest[some]], axis=1))
         ruled_out.append(less)
     unseen = -np.log10(256.0 - len(runs[0]))
-    return ByteModel(runs, [np.log10(np.maximum(counts, 1)) for _, counts in counted], contexts,
-                     totals, ruled_out, unseen)
+    return ByteModel(runs, [np.log10(counts) for _, counts in counted], contexts, totals,
+                     ruled_out, unseen)
+
 
+def _by_order(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted runs and counts of each order in ``table``."""
+    table = table.sort_by("run")
+    depth, n = table.column("depth").to_numpy(), table.column("n").to_numpy()
+    run = table.column("run").to_numpy().astype(np.uint64)
+    return [(run[depth == order], n[depth == order]) for order in range(ORDER + 1)]
 
-def train_byte_model(documents: DataFrame) -> ByteModel:
-    """The model of column ``text`` of ``documents``; null counts as an empty text.
 
-    Spark counts the byte runs of all texts; only runs with their share of all bytes
-    come to the driver.
+def train_byte_model(documents: DataFrame, folder: str | None = None) -> ByteModel:
+    """The frequent contexts of column ``text`` of ``documents``; null counts as an empty text.
+
+    Spark counts the byte runs of all texts and stores them in ``folder``; only what follows
+    contexts with their share of all bytes comes to the driver.
     """
     counted = documents.select(F.col("text").cast("string").alias("text")).mapInArrow(
         _count_runs, "depth int, run bigint, n bigint").groupBy("depth", "run").agg(
         F.sum("n").alias("n"))
-    folder = run_dir(documents.sparkSession, "byte-runs")
+    folder = folder or run_dir(documents.sparkSession, "byte-runs")
     counted.write.parquet(folder)
     stored = documents.sparkSession.read.parquet(folder)
     total = stored.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    kept = stored.where(F.col("n") >= F.lit(total / 2 ** SHARE_BITS)).toArrow().sort_by("run")
-    depth = kept.column("depth").to_numpy()
-    run, n = kept.column("run").to_numpy().astype(np.uint64), kept.column("n").to_numpy()
-    return build_model([(run[depth == order], n[depth == order]) for order in range(ORDER + 1)])
+    context = F.expr("run & (shiftleft(1L, 8 * depth) - 1)")
+    followed = F.sum("n").over(Window.partitionBy("depth", context))
+    kept = stored.withColumn("followed", followed).where(
+        F.col("followed") >= F.lit(total / 2 ** SHARE_BITS)).drop("followed")
+    return build_model(_by_order(kept.toArrow()))
+
+
+def run_costs(counted: DataFrame, wanted: DataFrame) -> DataFrame:
+    """log10 probability of the last byte of each ``run`` of ``wanted``: run, cost.
+
+    ``counted`` has the stored runs of all orders.  Contexts with the same nearest bytes meet
+    in one task, with the runs of these bytes; only runs too short to be dealt so, which are
+    few in any corpus, go to every task.
+    """
+    short = counted.where(F.col("depth") < NEAR).toArrow()
+    shared = counted.sparkSession.sparkContext.broadcast(short)
+    groups = 32 + counted.count() // 2 ** 20
+
+    def group(depth: Column) -> Column:
+        near = F.call_function("shiftright", F.col("run"), 8 * (depth - NEAR))
+        return F.pmod(F.xxhash64(near.bitwiseAND(2 ** (8 * NEAR) - 1)), F.lit(groups))
+
+    def costs(table: pa.Table) -> pa.Table:
+        is_wanted = pc.is_null(table.column("n"))
+        runs = table.filter(is_wanted).column("run")
+        known = table.filter(pc.invert(is_wanted)).select(["depth", "run", "n"])
+        model = build_model(_by_order(pa.concat_tables(
+            [shared.value.cast(known.schema), known])))
+        cost = model._costs(runs.to_numpy().astype(np.uint64))
+        return pa.table({"run": runs, "cost": cost})
+
+    order = F.lit(ORDER)
+    long = counted.where(F.col("depth") >= NEAR).select(
+        group(F.col("depth")).alias("group"), "depth", "run", "n")
+    return long.unionByName(wanted.select(
+        group(order).alias("group"), order.alias("depth"), "run",
+        F.lit(None).cast("bigint").alias("n"))).groupBy("group").applyInArrow(
+        costs, "run bigint, cost double")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,6 +293,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     Words with at least one in ``2 ** 20`` of all tokens are few and go to every task; all
     others meet their counts in a join, where none of them is common enough to be skewed.
+    So do the bytes after rare contexts.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "likelihood")
@@ -242,7 +303,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     is_common = F.col("n") >= F.lit(tokens / 2 ** 20)
     common = words.where(is_common).toArrow().combine_chunks()
     shared = spark.sparkContext.broadcast((
-        train_byte_model(training), common.column("word").combine_chunks().cast(pa.large_binary())
+        train_byte_model(training, f"{folder}/runs"), common.column("word").combine_chunks().cast(pa.large_binary())
         if common.num_rows else pa.array([], pa.large_binary()),
         np.log10(common.column("n").to_numpy() + 1.0)))
 
@@ -255,25 +316,32 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
     documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
         score, f"doc_id {kind}, n_tokens bigint, n_common bigint, common double, score double, "
-               "others array<binary>").withColumn("row", F.monotonically_increasing_id()) \
+               "others array<binary>, rare array<bigint>").withColumn("row", F.monotonically_increasing_id()) \
         .write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     others = scored.select("row", F.explode("others").alias("word")).join(
         words.where(~is_common), "word").groupBy("row").agg(
         F.count("n").alias("n_other"), F.sum(F.log10(F.col("n") + 1)).alias("other"))
+    rare = scored.select("row", F.explode("rare").alias("run"))
+    costs = run_costs(spark.read.parquet(f"{folder}/runs"), rare.select("run").distinct())
+    rest = rare.join(costs, "run").groupBy("row").agg(F.sum("cost").alias("rest"))
     none = F.lit(0)
     each = F.lit(float(np.log10(tokens + distinct + 1)))
-    return scored.drop("others").join(others, "row", "left").select(
+    return scored.drop("others", "rare").join(others, "row", "left").join(
+        rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_other", none)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("common") + F.coalesce("other", none) - F.col("n_tokens") * each)
-        .alias("base_score"), "score")
+        .alias("base_score"), (F.col("score") + F.coalesce("rest", none)).alias("score"))
 
 
 def _scored(rows: pa.RecordBatch, model: ByteModel, known_words: pa.Array,
             logs: np.ndarray) -> pa.RecordBatch:
     words = _marked_words(rows.column("text"))
-    score = model.score(words)
+    missing = []
+    score = model.score(words, missing=missing)
+    places, runs = (np.concatenate(parts) for parts in zip(*missing))
+    rare = np.searchsorted(places, words.starts[words.bounds])
     words.data[words.starts[1:] - 1] = 0x20
     tokens = binary_values(words.data, words.starts)
     at = pc.index_in(tokens, value_set=known_words)
@@ -287,5 +355,6 @@ def _scored(rows: pa.RecordBatch, model: ByteModel, known_words: pa.Array,
          pa.array(np.add.reduceat(common.astype(np.int64), start)),
          pa.array(np.add.reduceat(value, start)), pa.array(score),
          pa.ListArray.from_arrays(pa.array(others, pa.int32()),
-                                  tokens.filter(pa.array(~common)).cast(pa.binary()))],
-        ["doc_id", "n_tokens", "n_common", "common", "score", "others"])
+                                  tokens.filter(pa.array(~common)).cast(pa.binary())),
+         pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(runs.astype(np.int64)))],
+        ["doc_id", "n_tokens", "n_common", "common", "score", "others", "rare"])

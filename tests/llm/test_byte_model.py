@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starmart.llm import byte_model
 from starmart.llm.byte_model import ORDER, _marked_words, score_documents, train_byte_model
 
 LOWER = str.maketrans({chr(code): chr(code + 32) for code in range(65, 91)})
@@ -79,6 +80,18 @@ def test_scores_equal_the_plain_model(spark, training):
         assert row.score == pytest.approx(model.score(rows[row.doc_id][1]))
 
 
+@pytest.mark.parametrize("bits", [0, 3, 5])
+def test_rare_contexts_count_in_full(spark, monkeypatch, bits):
+    """Scores don't depend on which contexts are frequent enough to go to every task."""
+    monkeypatch.setattr(byte_model, "SHARE_BITS", bits)
+    texts = [*TEXTS, "Zebra 7 über the cat", "the the"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    learned = spark.createDataFrame([(text,) for text in TEXTS], "text string")
+    model = PlainModel(TEXTS)
+    found = {row.doc_id: row.score for row in score_documents(documents, learned).collect()}
+    assert found == pytest.approx({at: model.score(text) for at, text in enumerate(texts)})
+
+
 def test_next_bytes_add_up_to_one(spark):
     """Every byte that can follow a context, unseen ones included, shares one probability."""
     learned = spark.createDataFrame([(text,) for text in TEXTS], "text string")
