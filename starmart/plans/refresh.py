arrival_history: store the first merge of a table only once

Symptom: Merging the loaded months into a new history wrote every record twice and spilled to disk while doing so.
Evidence: The merged rows were stored beside the table, then read back and sorted by cicid range to be stored again. On 3.6 million arrivals (local, 6 cores, 2 GB heap) that second step alone spilled 239 MB, and the job 1235 MB.
Fix: A table that has no rows yet has nothing to protect, so its first merge is written straight into it. Later merges still go through the stored copy, so a stop loses nothing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1816 -> 2010 s, shuffle 7.41 -> 7.41 GB, spill 3.19 -> 0.00 GB, read 14.78 -> 13.83 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 906 -> 369 MB; at 6 GB of input CPU 9476 -> 8495 s, shuffle 44.37 -> 44.37 GB, spill 15.22 -> 0.00 GB, read 89.18 -> 83.65 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 1208 -> 738 MB; with hot keys, at 1 GB of input CPU 1915 -> 1799 s, shuffle 7.41 -> 7.41 GB, spill 3.17 -> 0.00 GB, read 15.10 -> 14.15 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 906 -> 369 MB.

@@ -46,7 +46,8 @@ def merge_by_range(spark: SparkSession, batch: DataFrame, root: str, name: str,
     Merged ranges are first stored in full as ``<name>_merge``, and a row in
     ``<name>_pending`` says that they are to replace the old ones.  A merge that
     stops while replacing is finished from there before the next one starts, so
-    running it again loses nothing.
+    running it again loses nothing.  The first merge has nothing to replace, so it
+    stores its rows in the table at once.
     """
     _finish_merge(spark, root, name)
     bucket = F.floor(F.col("cicid") / range_width).cast("bigint")
@@ -58,8 +59,11 @@ def merge_by_range(spark: SparkSession, batch: DataFrame, root: str, name: str,
         rows = affected.select(*rows.columns).unionByName(rows)
     # Sorted by cicid among the tasks, the rows need no further shuffle, neither to be
     # combined nor to be stored in few files per range.
-    write_table(combine(rows.repartitionByRange("cicid")).withColumn("cicid_range", bucket), root,
-                f"{name}_merge", partition_by=("cicid_range",))
+    merged = combine(rows.repartitionByRange("cicid")).withColumn("cicid_range", bucket)
+    if stored is None:
+        write_table(merged, root, name, partition_by=("cicid_range",))
+        return
+    write_table(merged, root, f"{name}_merge", partition_by=("cicid_range",))
     write_table(spark.range(1), root, f"{name}_pending")
     _finish_merge(spark, root, name)
 

@@ -108,6 +108,29 @@ def test_a_merge_stopped_while_replacing_loses_nothing(spark, monkeypatch):
     assert got == [(5, 2, "20160301", 20500), (6, None, "20160101", None)]
 
 
+def test_a_first_merge_is_stored_once_and_can_be_run_again(spark, monkeypatch):
+    columns = "cicid bigint, i94mon int, dtadfile string, depdate int"
+    root = run_dir(spark, "test-first")
+    rows = spark.createDataFrame(
+        [(5, 1, "20160101", None), (5, 2, None, 3), (2_000_005, None, "20160101", None),
+         (None, 1, "20160101", None), (5, 1, "20160101", None)], columns)
+    written = []
+
+    def stop(df, folder, name, **options):
+        written.append(name)
+        write_table(df.where("cicid_range = 0"), folder, name, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(refresh, "write_table", stop)
+        with pytest.raises(InterruptedError):
+            refresh.merge_into_current(spark, rows, root)
+    assert written == ["current"]
+    refresh.merge_into_current(spark, rows, root)
+    got = sorted(tuple(row) for row in refresh.read_current(spark, root, rows.columns).collect())
+    assert got == [(5, 1, "20160101", None), (2_000_005, None, "20160101", None)]
+
+
 def test_a_month_that_becomes_empty_loses_its_facts(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "sf0.001")
     for name in os.listdir(source):
