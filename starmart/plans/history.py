@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.plans.refresh import add_rows, extract_months, merge_added
 from starmart.plans.staging import (
     CURRENT_ARRIVALS_SQL,
+    record_keys,
     stage_arrivals,
     typed_arrivals_job,
     version_order,
@@ -33,13 +34,14 @@ def dated_records(rows: DataFrame) -> DataFrame:
     the next version starts.  Rows without a cicid or a readable day are left out.
     A record has at most one row a day, which bounds the windows.
     """
-    names = [name for name in rows.columns if name != "cicid"]
+    keys = record_keys(rows)
+    names = [name for name in rows.columns if name not in keys]
     filed = F.try_to_date(F.col("dtadfile"), "yyyyMMdd")
     newest = (rows.where(F.col("cicid").isNotNull() & filed.isNotNull())
-              .groupBy("cicid", filed.alias("filed"))
+              .groupBy(*keys, filed.alias("filed"))
               .agg(F.max(version_order(rows)).alias("v"))
-              .select("cicid", "filed", *[F.col(f"v.{name}").alias(name) for name in names]))
-    by_day = Window.partitionBy("cicid").orderBy("filed")
+              .select(*keys, "filed", *[F.col(f"v.{name}").alias(name) for name in names]))
+    by_day = Window.partitionBy(*keys).orderBy("filed")
     tracked = F.struct(*TRACKED)
     changed = ~tracked.eqNullSafe(F.lag(tracked).over(by_day))
     marked = newest.withColumn("starts_version", changed)

arrivals_upsert: combine records in the order in which they are stored

Symptom: A task that merges arrival records held its rows in two sorts at once and spilled.
Evidence: Rows were sorted by cicid to find the newest version, then again by cicid range to be written. For arrivals_upsert on 3.6 million arrivals (local, 6 cores, 2 GB heap) that stage held up to 419 MB in a task and spilled 401 MB.
Fix: The cicid range is now the first grouping key of a merge, so the combined rows already come out range by range and Spark leaves out the second sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1658 -> 1890 s, shuffle 7.41 -> 7.41 GB, spill 3.02 -> 0.00 GB, read 15.20 -> 14.33 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 906 -> 369 MB; at 6 GB of input CPU 8737 -> 8367 s, shuffle 44.37 -> 44.37 GB, spill 14.56 -> 0.00 GB, read 91.47 -> 86.63 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 1040 -> 738 MB; with hot keys, at 1 GB of input CPU 1869 -> 1706 s, shuffle 7.41 -> 7.41 GB, spill 2.99 -> 0.00 GB, read 15.51 -> 14.64 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 906 -> 369 MB.

@@ -58,8 +58,9 @@ def merge_by_range(spark: SparkSession, batch: DataFrame, root: str, name: str,
         affected = stored.join(touched, "cicid_range", "left_semi")
         rows = affected.select(*rows.columns).unionByName(rows)
     # Sorted by cicid among the tasks, the rows need no further shuffle, neither to be
-    # combined nor to be stored in few files per range.
-    merged = combine(rows.repartitionByRange("cicid")).withColumn("cicid_range", bucket)
+    # combined nor to be stored in few files per range.  With their range among the keys they
+    # are combined in the order in which they are stored, so no task sorts them twice.
+    merged = combine(rows.repartitionByRange("cicid").withColumn("cicid_range", bucket))
     if stored is None:
         write_table(merged, root, name, partition_by=("cicid_range",))
         return

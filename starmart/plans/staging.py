@@ -80,6 +80,15 @@ def stage_airports(raw: DataFrame) -> DataFrame:
     return dedup_rows(drop_empty_rows(conform(raw, STAGED_AIRPORT_SCHEMA)))
 
 
+def record_keys(df: DataFrame) -> list[str]:
+    """The columns that all versions of a record share.
+
+    That is its cicid, and before it the storage range of the cicid if the rows have one.
+    Rows grouped by these keys come out range by range, as they are stored.
+    """
+    return [name for name in ("cicid_range", "cicid") if name in df.columns]
+
+
 def version_order(df: DataFrame) -> F.Column:
     """Sort key of arrival record versions: the greatest is the newest.
 
@@ -87,7 +96,7 @@ def version_order(df: DataFrame) -> F.Column:
     ``i94mon``, then greater ``depdate`` (null lowest), then the remaining
     columns in table order, null lowest, text by code point.
     """
-    used = {"cicid", "dtadfile", "i94mon", "depdate"}
+    used = {*record_keys(df), "dtadfile", "i94mon", "depdate"}
     rest = [c for c in df.columns if c not in used]
     return F.struct(
         F.try_to_date(F.col("dtadfile"), "yyyyMMdd").alias("__filed"),
@@ -106,12 +115,12 @@ def current_arrivals(staged: DataFrame) -> DataFrame:
     commutative choice: merging months in any order or batching gives the
     same table, and partial aggregation runs before the shuffle by cicid.
     """
-    columns = staged.columns
+    keys = record_keys(staged)
     newest = (staged.where(F.col("cicid").isNotNull())
-              .groupBy("cicid")
+              .groupBy(*keys)
               .agg(F.max(version_order(staged)).alias("__v")))
-    return newest.select(F.col("cicid"), *[F.col(f"__v.{c}").alias(c)
-                                           for c in columns if c != "cicid"])
+    return newest.select(*keys, *[F.col(f"__v.{c}").alias(c)
+                                  for c in staged.columns if c not in keys])
 
 
 def staged_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:

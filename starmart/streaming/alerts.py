@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.refresh import add_rows, merge_added
-from starmart.plans.staging import version_order, with_staging
+from starmart.plans.staging import record_keys, version_order, with_staging
 from starmart.session import run_dir, table_path
 from starmart.sources.tables import read_table
 from starmart.streaming.ingest import _landing, _run, staged_stream
@@ -29,12 +29,13 @@ def overdue_records(rows: DataFrame) -> DataFrame:
     row comes in and no alert is already running.  ``ended_on`` is null while none of the
     known rows ends the alert.  Rows without a cicid or a readable day are left out.
     """
-    names = [name for name in rows.columns if name != "cicid"]
+    keys = record_keys(rows)
+    names = [name for name in rows.columns if name not in keys]
     filed = F.try_to_date(F.col("dtadfile"), "yyyyMMdd")
     newest = (rows.where(F.col("cicid").isNotNull() & filed.isNotNull())
-              .groupBy("cicid", filed.alias("filed")).agg(F.max(version_order(rows)).alias("v"))
-              .select("cicid", "filed", *[F.col(f"v.{name}").alias(name) for name in names]))
-    by_day = Window.partitionBy("cicid").orderBy("filed")
+              .groupBy(*keys, filed.alias("filed")).agg(F.max(version_order(rows)).alias("v"))
+              .select(*keys, "filed", *[F.col(f"v.{name}").alias(name) for name in names]))
+    by_day = Window.partitionBy(*keys).orderBy("filed")
     dated = newest.withColumn("admitted_until", F.try_to_date(F.col("dtaddto"), "MMddyyyy")) \
         .withColumn("next_filed", F.lead("filed").over(by_day))
     overdue_from = F.when(

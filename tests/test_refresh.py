@@ -7,11 +7,18 @@ import os
 import pytest
 
 from starmart.plans import refresh
-from starmart.plans.staging import CURRENT_ARRIVALS_TABLE_SQL, current_arrivals, stage_arrivals
+from starmart.plans.history import dated_records
+from starmart.plans.staging import (
+    CURRENT_ARRIVALS_TABLE_SQL,
+    current_arrivals,
+    stage_arrivals,
+    typed_arrivals_job,
+)
 from starmart.plans.star import FACT_TABLE_SQL
 from starmart.session import run_dir
 from starmart.sources.raw import read_raw
 from starmart.sources.tables import read_table, write_table
+from starmart.streaming.alerts import overdue_records
 from tests.support import assert_matches_sql, normalized
 
 
@@ -131,6 +138,22 @@ def test_a_first_merge_is_stored_once_and_can_be_run_again(spark, monkeypatch):
     assert got == [(5, 1, "20160101", None), (2_000_005, None, "20160101", None)]
 
 
+@pytest.mark.parametrize("combine", [current_arrivals, dated_records, overdue_records])
+def test_merged_rows_are_sorted_once(spark, small_dir, monkeypatch, combine):
+    """They are combined in the order of the ranges by which they are stored."""
+    plans = []
+
+    def keep_plan(df, folder, name, partition_by=()):
+        if partition_by:
+            by_range = df.sortWithinPartitions(*partition_by)
+            plans.append(by_range._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(refresh, "write_table", keep_plan)
+    refresh.merge_by_range(spark, typed_arrivals_job(spark, small_dir),
+                           run_dir(spark, "test-sorts"), "records", combine)
+    assert [plan.count("Sort [") for plan in plans] == [1]
+
+
 def test_a_month_that_becomes_empty_loses_its_facts(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "sf0.001")
     for name in os.listdir(source):
