@@ -14,13 +14,15 @@ FACT_COLUMNS = [c for c, _ in STAR_COLUMNS["immigration"]]
 
 def fact_immigration(staged: DataFrame, airport: DataFrame, bridge: DataFrame,
                      migrant: DataFrame, status: DataFrame, visa: DataFrame,
-                     state: DataFrame, time: DataFrame) -> DataFrame:
+                     state: DataFrame, time: DataFrame,
+                     ports: DataFrame | None = None) -> DataFrame:
     """Resolve the foreign keys of every staged arrival that has a cicid.
 
     Each lookup is a left join, so an arrival without a member keeps a null
     key and is never dropped.  Bridge rows sharing a country code multiply the
     arrival, one row per matching temperature.  Dimensions proven small are
-    broadcast, so the fact streams through the joins without a shuffle.
+    broadcast, so the fact streams through the joins without a shuffle.  ``ports``
+    are the distinct ``i94port`` of the arrivals, if they are stored already.
     """
     facts = staged.where(F.col("cicid").isNotNull()).select(
         "cicid", "i94res", "depdate", "i94mode", "i94port", "i94cit", "i94addr",
@@ -30,7 +32,9 @@ def fact_immigration(staged: DataFrame, airport: DataFrame, bridge: DataFrame,
     # The airport listing grows with the data; only idents that equal some
     # port can match, and ports are a short code list, so the lookup side is
     # first cut down to them and stays small enough to broadcast.
-    ports = sized_broadcast(facts.select(F.col("i94port").alias("__port")).distinct())
+    if ports is None:
+        ports = facts.select("i94port").distinct()
+    ports = sized_broadcast(ports.select(F.col("i94port").alias("__port")))
     idents = airport.select(F.col("ident")).join(
         ports, F.col("ident") == F.col("__port"), "left_semi")
     facts = lookup(facts, idents, F.col("i94port") == F.col("ident"))

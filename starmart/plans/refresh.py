@@ -139,6 +139,20 @@ def append_new_members(spark: SparkSession, members: DataFrame, root: str, name:
     append_table(fresh, root, name)
 
 
+def month_attributes(staged: DataFrame) -> DataFrame:
+    """What a month's load has to know of its arrivals, found in one pass over them.
+
+    These are the distinct attributes of its migrants, statuses and visas, its arrival days
+    and its ports.  ``of_migrant`` and so on tell what a row belongs to; its other columns
+    are null.
+    """
+    found = {name: [src for _, src in pairs] for name, pairs in dims.MEMBER_KEYS.items()}
+    found |= {"time": ["arrdate"], "port": ["i94port"]}
+    columns = [column for group in found.values() for column in group]
+    return staged.groupingSets([*found.values()], *columns).agg(
+        *[(F.grouping(group[0]) == 0).alias(f"of_{name}") for name, group in found.items()])
+
+
 def refresh_month(spark: SparkSession, source_dir: str, root: str, month: int) -> None:
     """Load extract month ``month`` into the star schema stored below ``root``.
 
@@ -149,25 +163,29 @@ def refresh_month(spark: SparkSession, source_dir: str, root: str, month: int) -
     raw = read_raw(spark, source_dir, "arrivals").where(F.col("i94mon") == float(month))
     write_table(stage_arrivals(raw), root, f"staged_month/i94mon={month}")
     staged = read_table(spark, root, f"staged_month/i94mon={month}")
+    write_table(month_attributes(staged), root, "month_attributes")
+    attributes = read_table(spark, root, "month_attributes")
 
     def members(name):
         keys = [dst for dst, _ in dims.MEMBER_KEYS[name]]
-        return lambda: append_new_members(spark, dims.attribute_dimension(staged, name),
-                                          root, name, keys)
+        return lambda: append_new_members(
+            spark, dims.attribute_dimension(attributes.where(f"of_{name}"), name), root, name, keys)
 
     def restage(name, raw_name, stage):
         return lambda: write_table(stage(read_raw(spark, source_dir, raw_name)), root, name)
 
     run_concurrently(
         *[members(name) for name in ("migrant", "status", "visa")],
-        lambda: append_new_members(spark, dims.dim_time(staged), root, "time", ["arrdate"]),
+        lambda: append_new_members(spark, dims.dim_time(attributes.where("of_time")), root,
+                                   "time", ["arrdate"]),
         *[restage(name, raw_name, stage) for name, (raw_name, stage) in STAGED_TABLES.items()
           if name != "staged_arrivals"])
     _rebuild_reference_dimensions(spark, source_dir, root)
     t = {name: read_table(spark, root, name) for name in
          ("airport", "country_temperature_mapping", "migrant", "status", "visa", "state", "time")}
     fact = fact_immigration(staged, t["airport"], t["country_temperature_mapping"],
-                            t["migrant"], t["status"], t["visa"], t["state"], t["time"])
+                            t["migrant"], t["status"], t["visa"], t["state"], t["time"],
+                            ports=attributes.where("of_port").select("i94port"))
     # The month's own folder, so a month that has become empty loses its old rows.
     write_table(fact, root, f"immigration/i94mon={month}")
 

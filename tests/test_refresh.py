@@ -154,6 +154,36 @@ def test_merged_rows_are_sorted_once(spark, small_dir, monkeypatch, combine):
     assert [plan.count("Sort [") for plan in plans] == [1]
 
 
+def test_month_attributes_are_the_distinct_ones(spark):
+    columns = ("biryear int, gender string, entdepa string, entdepd string, matflag string, "
+               "i94visa int, visatype string, visapost string, arrdate int, i94port string")
+    rows = [(1980, None, "G", "O", "M", 2, "B2", None, 20500, "NYC"),
+            (1980, None, "G", None, None, 2, "B2", None, None, "NYC"),
+            (None, None, None, None, None, None, None, None, None, None)]
+    staged = spark.createDataFrame([*rows, rows[0]], columns)
+    found = refresh.month_attributes(staged)
+    for name, own in {"migrant": ["biryear", "gender"], "status": ["entdepa", "entdepd", "matflag"],
+                      "visa": ["i94visa", "visatype", "visapost"], "time": ["arrdate"],
+                      "port": ["i94port"]}.items():
+        assert normalized(found.where(f"of_{name}").select(own).collect()) == normalized(
+            staged.select(own).distinct().collect())
+    assert refresh.month_attributes(staged.limit(0)).isEmpty()
+
+
+def test_a_month_is_read_once_for_its_attributes_and_once_for_its_facts(
+        spark, small_dir, monkeypatch):
+    readers = []
+
+    def write(df, folder, name, **options):
+        if any("staged_month" in path for path in df.inputFiles()):
+            readers.append(name)
+        return write_table(df, folder, name, **options)
+
+    monkeypatch.setattr(refresh, "write_table", write)
+    refresh.refresh_month(spark, small_dir, run_dir(spark, "test-scans"), 1)
+    assert readers == ["month_attributes", "immigration/i94mon=1"]
+
+
 def test_a_month_that_becomes_empty_loses_its_facts(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "sf0.001")
     for name in os.listdir(source):
